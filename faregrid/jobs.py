@@ -11,11 +11,18 @@ session's checkpoint folder and return the table as read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from faregrid import streaming
 from faregrid.landing import LandingFolder
+from faregrid.operators.staging import rejected_trips as _rejected_rows
 from faregrid.operators.staging import stg_trips, stg_zones
-from faregrid.plans import analyses, marts
+from faregrid.operators.zones import unmatched_zone_trips as _unmatched
+from faregrid.plans import analyses, audits, learning, marts, refresh, reporting
 from faregrid.plans.fact import fct_trips
+from faregrid.plans.quality_suite import run_declared_checks
+from faregrid.sources.landing import pending_months as _pending
+from faregrid.sources.tables import TableStore, ensure_checkpoint_dir, warehouse_for
 
 
 def _landing(source_dir: str) -> LandingFolder:
@@ -148,3 +155,187 @@ def request_flag_rates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def tip_rate_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
     return analyses.tip_rate_by_hour(fact(spark, source_dir))
+
+
+# --- loading and models written as tables -----------------------------------------------
+
+
+def _store(spark: SparkSession, source_dir: str) -> TableStore:
+    return TableStore(spark, warehouse_for(spark, source_dir))
+
+
+def conform_legacy_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _landing(source_dir).legacy_trips(spark)
+
+
+def load_raw_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    return refresh.load_raw_trips(spark, _landing(source_dir), _store(spark, source_dir))
+
+
+def load_raw_zones(spark: SparkSession, source_dir: str) -> DataFrame:
+    return refresh.load_raw_zones(spark, _landing(source_dir), _store(spark, source_dir))
+
+
+def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return refresh.load_audit(spark, _landing(source_dir))
+
+
+def build_stg_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    return staged_trips(spark, source_dir)
+
+
+def build_stg_zones(spark: SparkSession, source_dir: str) -> DataFrame:
+    return staged_zones(spark, source_dir)
+
+
+def build_fct_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    return refresh.write_fact(staged_trips(spark, source_dir), staged_zones(spark, source_dir), _store(spark, source_dir))
+
+
+def build_monthly_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return refresh.write_monthly_summary(fact(spark, source_dir), _store(spark, source_dir))
+
+
+def build_route_profitability(spark: SparkSession, source_dir: str) -> DataFrame:
+    written = refresh.write_route_profitability(fact(spark, source_dir), _store(spark, source_dir))
+    return written.orderBy(F.col("rev_per_mile").desc_nulls_last(), "pickup_borough", "dropoff_borough")
+
+
+def run_quality_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 21 declared checks on the loaded raw tables, the written fact and both marts."""
+    landing, store = _landing(source_dir), _store(spark, source_dir)
+    zones_raw = refresh.load_raw_zones(spark, landing, store)
+    trips_raw = refresh.load_raw_trips(spark, landing, store)
+    fct = refresh.write_fact(stg_trips(trips_raw), stg_zones(zones_raw), store)
+    tables = {
+        "raw_trips": trips_raw,
+        "raw_zones": zones_raw,
+        "fct_trips": fct,
+        "monthly_summary": refresh.write_monthly_summary(fct, store),
+        "route_profitability": refresh.write_route_profitability(fct, store),
+    }
+    return run_declared_checks(tables)
+
+
+def daily_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One full refresh; returns the check report (the command-line entry fails on error checks)."""
+    return refresh.daily_refresh(spark, _landing(source_dir), _store(spark, source_dir)).report
+
+
+# --- audits -------------------------------------------------------------------------------
+
+
+def raw_trip_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _landing(source_dir).raw_trips(spark)
+
+
+def raw_null_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.raw_null_counts(raw_trip_table(spark, source_dir))
+
+
+def duplicate_trip_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.duplicate_trip_rows(raw_trip_table(spark, source_dir))
+
+
+def duplicate_zone_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.duplicate_zone_ids(_landing(source_dir).raw_zones(spark))
+
+
+def unexpected_licence_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.unexpected_licence_values(raw_trip_table(spark, source_dir))
+
+
+def trips_outside_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.trips_outside_period(raw_trip_table(spark, source_dir))
+
+
+def duration_disagreement(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.duration_disagreement(staged_trips(spark, source_dir))
+
+
+def row_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.row_reconciliation(raw_trip_table(spark, source_dir), staged_zones(spark, source_dir))
+
+
+def rejected_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw rows staging drops, with the first rule each breaks, written as their own table."""
+    store = _store(spark, source_dir)
+    return store.replace_table(_rejected_rows(raw_trip_table(spark, source_dir)), "audit", "rejected_trips")
+
+
+def unmatched_zone_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _unmatched(staged_trips(spark, source_dir), staged_zones(spark, source_dir))
+
+
+def preview_staged_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reporting.preview(staged_trips(spark, source_dir))
+
+
+def pending_months(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _pending(_landing(source_dir).listing(spark))
+
+
+# --- incremental (streaming) jobs -------------------------------------------------------
+
+
+def ingest_trip_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    return streaming.ingest_landed_files(spark, _landing(source_dir), _store(spark, source_dir))
+
+
+def streaming_hourly_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    return streaming.streaming_hourly_volume(spark, _landing(source_dir), _store(spark, source_dir))
+
+
+def incremental_monthly_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    zones = staged_zones(spark, source_dir)
+    return streaming.incremental_monthly_summary(spark, _landing(source_dir), _store(spark, source_dir), zones)
+
+
+def dedup_trip_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    return streaming.dedup_trip_stream(spark, _landing(source_dir), _store(spark, source_dir))
+
+
+# --- percentiles, distinct counts and models -------------------------------------------
+
+
+def distance_percentile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analyses.distance_percentile(fact(spark, source_dir))
+
+
+def distance_percentile_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analyses.distance_percentile_approx(fact(spark, source_dir))
+
+
+def median_fare_by_borough_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analyses.median_fare_by_borough_approx(fact(spark, source_dir))
+
+
+def approx_distinct_routes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analyses.approx_distinct_routes(fact(spark, source_dir))
+
+
+def _numbered_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact with trip ids, checkpointed to the shared checkpoint folder.
+
+    Training reads its input several times; the reliable checkpoint cuts the
+    lineage once so the numbering is not recomputed per pass, and it never
+    overwrites the published fact table.
+    """
+    ensure_checkpoint_dir(spark)
+    return fact(spark, source_dir, with_id=True).checkpoint(eager=True)
+
+
+def tip_likelihood_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train the tip model on non-held-out trips, save it, and score the held-out trips."""
+    fct = _numbered_fact(spark, source_dir)
+    model = learning.train_tip_model(fct)
+    model.write().overwrite().save(_store(spark, source_dir).path("models", "tip_likelihood"))
+    return learning.score_tip_model(model, fct)
+
+
+def fare_estimate_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train the fare model on non-held-out trips, save it, and score the held-out trips."""
+    fct = _numbered_fact(spark, source_dir)
+    model = learning.train_fare_model(fct)
+    model.write().overwrite().save(_store(spark, source_dir).path("models", "fare_estimate"))
+    return learning.score_fare_model(model, fct)

@@ -2,11 +2,21 @@
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faregrid.sources.files import read_legacy_trips, read_trips, read_zones
+from faregrid.schemas import RAW_TRIPS
+from faregrid.sources.files import conform_schema, read_legacy_trips, read_trips, read_zones
+
+
+def _stream_files(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None) -> DataFrame:
+    """A file stream over the folder of ``path`` restricted to its file name (a glob may be used)."""
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", os.path.basename(path))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(os.path.dirname(path) or ".")
 
 
 @dataclass(frozen=True)
@@ -58,3 +68,24 @@ class LandingFolder:
 
     def listing(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.listing_file)
+
+    def stream_trips(self, spark: SparkSession, include_legacy: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
+        """Trip rows of both layouts as one stream of files in the raw schema.
+
+        New files landing in the folders are picked up by later runs; the
+        older layout is conformed inside the stream.
+        """
+        parts = [_stream_files(spark, p, RAW_TRIPS, max_files_per_trigger) for p in self.trip_files]
+        if include_legacy:
+            for p in self.legacy_trip_files:
+                file_schema = spark.read.parquet(p).schema
+                parts.append(conform_schema(_stream_files(spark, p, file_schema, max_files_per_trigger), RAW_TRIPS))
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def stream_listing(self, spark: SparkSession) -> DataFrame:
+        """The landing listing as a stream of listing files."""
+        schema = spark.read.parquet(self.listing_file).schema
+        return _stream_files(spark, self.listing_file, schema, None)

@@ -16,6 +16,7 @@ from faregrid.functions.formatting import format_count, format_money, format_per
 from faregrid.operators.aggregates import mean_of_ratios, share_within
 from faregrid.operators.enrich import in_city_trips
 from faregrid.operators.ranking import rank_gap, top_k_per_group, top_k_with_ties
+from faregrid.operators.sketches import approx_distinct, approx_percentile, exact_percentile
 from faregrid.plans.marts import month_of, route_revenue
 
 __all__ = ["route_revenue"]
@@ -333,3 +334,30 @@ def driver_earnings(fct: DataFrame) -> DataFrame:
 def borough_pay_rank_gap(fct: DataFrame) -> DataFrame:
     """Pickup boroughs ranked by driver pay per mile and per hour, and where the two disagree."""
     return rank_gap(driver_earnings(fct), "avg_pay_per_mile", "avg_pay_per_hour", "mile_rank", "hour_rank")
+
+
+# --- percentiles and distinct counts --------------------------------------------------
+
+
+def distance_percentile(fct: DataFrame, p: float = 0.05) -> DataFrame:
+    """Exact ``p`` quantile of trip distance (linear interpolation), the basis of the route cut-off."""
+    return exact_percentile(fct, "trip_miles", p, "p05_trip_miles", "trips")
+
+
+def distance_percentile_approx(fct: DataFrame, p: float = 0.05) -> DataFrame:
+    """Approximate ``p`` quantile of trip distance with bounded rank error, and the exact count."""
+    return fct.agg(approx_percentile("trip_miles", p).alias("p05_trip_miles"), F.count("trip_miles").alias("trips"))
+
+
+def median_fare_by_borough_approx(fct: DataFrame) -> DataFrame:
+    """Approximate median total fare per pickup borough, with the exact number of fares."""
+    return fct.groupBy("pickup_borough").agg(
+        F.count("total_fare").alias("fares"), approx_percentile("total_fare", 0.5).alias("median_fare")
+    )
+
+
+def approx_distinct_routes(fct: DataFrame) -> DataFrame:
+    """Approximate number of distinct zone-to-zone routes per company, with its exact trip count."""
+    return fct.groupBy("company").agg(
+        _rows().alias("trips"), approx_distinct(["pickup_zone_id", "dropoff_zone_id"]).alias("approx_routes")
+    )
