@@ -21,11 +21,8 @@ from faregrid.plans.marts import month_of, route_revenue
 
 __all__ = ["route_revenue"]
 
-_ONE = F.lit(1)
-
-
 def _rows() -> F.Column:
-    return F.count(_ONE)
+    return F.count(F.lit(1))
 
 
 def _exact_diff_sum(a: str, b: str) -> F.Column:
