@@ -83,3 +83,13 @@ def diff(spark_rows, duck_rows_, limit: int = 5) -> list[str]:
     only_a = list((ca - cb).elements())[:limit]
     only_b = list((cb - ca).elements())[:limit]
     return [f"rows {len(a)} vs {len(b)}", f"only spark: {only_a}", f"only reference: {only_b}"]
+
+
+def write_single_file(df, path: str) -> str:
+    """Write a small DataFrame as one Parquet file (as landing files arrive), microsecond times."""
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    table = pa.Table.from_pandas(df.toPandas(), preserve_index=False)
+    pq.write_table(table, path, coerce_timestamps="us", allow_truncated_timestamps=True)
+    return path
