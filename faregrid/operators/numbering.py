@@ -25,10 +25,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faregrid.operators.broadcast import DEFAULT_MAX_BROADCAST_ROWS, broadcast_if_small
+from faregrid.operators.broadcast import broadcast_if_small
 from faregrid.sources.tables import ensure_checkpoint_dir
 
 _EPOCH = "1970-01-01"
+# The offset table holds two longs per minute that has trips (at most about
+# 525,000 rows per year of data); up to this many rows it is broadcast.
+MAX_OFFSET_BROADCAST_ROWS = 2_000_000
 # Bucket of rows whose time is NULL: after every real minute.
 _NULL_MINUTE = 2**62
 
@@ -45,7 +48,7 @@ def with_row_number(
     time_col: str,
     order_cols: Sequence[str],
     id_col: str = "trip_id",
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    max_broadcast_rows: int = MAX_OFFSET_BROADCAST_ROWS,
 ) -> DataFrame:
     """Add ``id_col`` = 1, 2, ... in the order of ``time_col`` then ``order_cols``, ascending, NULLs last.
 

@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faregrid.schemas import COMPANY_BY_LICENCE, OTHER_COMPANY, RAW_TRIP_COLUMNS, STG_TRIP_COLUMNS, STG_ZONE_COLUMNS
+from faregrid.schemas import COMPANY_BY_LICENCE, OTHER_COMPANY, RAW_TRIP_COLUMNS
 
 
 def company_of(licence: Column | str = "hvfhs_license_num", mapping: Mapping[str, str] = COMPANY_BY_LICENCE) -> Column:
@@ -86,7 +86,7 @@ def stg_trips(raw: DataFrame) -> DataFrame:
         total_fare().alias("total_fare"),
         "shared_request_flag",
         "wav_request_flag",
-    ).select(*STG_TRIP_COLUMNS)
+    )
 
 
 def stg_zones(raw_zones: DataFrame) -> DataFrame:
@@ -96,7 +96,7 @@ def stg_zones(raw_zones: DataFrame) -> DataFrame:
         "borough",
         F.col("zone").alias("zone_name"),
         "service_zone",
-    ).select(*STG_ZONE_COLUMNS)
+    )
 
 
 def rejection_reason() -> Column:

@@ -17,20 +17,37 @@ def _zone_role(zones: DataFrame, role: str) -> DataFrame:
     )
 
 
-def join_zone(trips: DataFrame, zones: DataFrame, role: str, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+def join_zone(
+    trips: DataFrame,
+    zones: DataFrame,
+    role: str,
+    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    broadcast: bool | None = None,
+) -> DataFrame:
     """Left join on ``<role>_zone_id = zone_id``; adds ``<role>_zone`` and ``<role>_borough``.
 
     A repeated zone id multiplies the trip, no match keeps it, and a missing
     or NULL borough becomes Unknown. The dimension is broadcast when its
-    row count is below the limit, so trip rows are never shuffled for it.
+    row count is below the limit (or when the caller already checked it and
+    passes ``broadcast=True``), so trip rows are never shuffled for it.
     """
-    dim = broadcast_if_small(_zone_role(zones, role), max_broadcast_rows)
+    dim = _zone_role(zones, role)
+    if broadcast is None:
+        dim = broadcast_if_small(dim, max_broadcast_rows)
+    elif broadcast:
+        dim = F.broadcast(dim)
     joined = trips.join(dim, f"{role}_zone_id", "left")
     return joined.withColumn(
         f"{role}_borough", F.coalesce(F.col(f"{role}_borough_raw"), F.lit(UNKNOWN_BOROUGH))
     ).drop(f"{role}_borough_raw")
 
 
+def join_both_zones(trips: DataFrame, zones: DataFrame, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Both zone roles, with one size check of the dimension shared by the two joins."""
+    small = zones.count() <= max_broadcast_rows
+    return join_zone(join_zone(trips, zones, "pickup", broadcast=small), zones, "dropoff", broadcast=small)
+
+
 def join_pickup_zone(stg: DataFrame, zones: DataFrame, **kw) -> DataFrame:
     return join_zone(stg, zones, "pickup", **kw)
 

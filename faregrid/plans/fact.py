@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faregrid.operators.enrich import in_city, speed_mph, tip_percentage, with_time_dimensions
+from faregrid.operators.broadcast import DEFAULT_MAX_BROADCAST_ROWS
+from faregrid.operators.enrich import day_number, day_type, in_city, speed_mph, tip_percentage
 from faregrid.operators.numbering import with_row_number
-from faregrid.operators.zones import join_zone
-from faregrid.schemas import FACT_COLUMNS
+from faregrid.schemas import FACT_COLUMNS, UNKNOWN_BOROUGH
 
 # Fact columns without the id, in output order; also the tie-breaking order of the numbering.
 FACT_BODY = [c for c in FACT_COLUMNS if c != "trip_id"]
@@ -22,13 +22,32 @@ def joined_trips(stg: DataFrame, zones: DataFrame, sunday: int = 1) -> DataFrame
     """Staged trips joined to both zone roles, with every fact column but the id.
 
     This is the fact before its borough filter; a repeated zone id has
-    multiplied trips here.
+    multiplied trips here. The zone lookup is counted once and broadcast to
+    both joins when it is small; otherwise the joins are left to a shuffle.
     """
-    joined = join_zone(join_zone(stg, zones, "pickup"), zones, "dropoff")
-    derived = with_time_dimensions(joined, sunday).withColumns(
-        {"avg_speed_mph": speed_mph(), "tip_percentage": tip_percentage()}
-    )
-    return derived.select(*FACT_BODY)
+    small = zones.count() <= DEFAULT_MAX_BROADCAST_ROWS
+    joined = stg
+    for role in ("pickup", "dropoff"):
+        dim = zones.select(
+            F.col("zone_id").alias(f"{role}_zone_id"),
+            F.col("zone_name").alias(f"{role}_zone"),
+            F.col("borough").alias(f"_{role}_borough"),
+        )
+        joined = joined.join(F.broadcast(dim) if small else dim, f"{role}_zone_id", "left")
+    dow = day_number("pickup_datetime", sunday)
+    derived = {
+        "pickup_borough": F.coalesce(F.col("_pickup_borough"), F.lit(UNKNOWN_BOROUGH)),
+        "dropoff_borough": F.coalesce(F.col("_dropoff_borough"), F.lit(UNKNOWN_BOROUGH)),
+        "trip_date": F.to_date("pickup_datetime"),
+        "day_of_week": dow,
+        "pickup_hour": F.hour("pickup_datetime"),
+        "month_name": F.monthname("pickup_datetime"),
+        "day_type": day_type(dow),
+        "avg_speed_mph": speed_mph(),
+        "tip_percentage": tip_percentage(),
+    }
+    # One projection builds every fact column, so the plan is analysed once.
+    return joined.select(*[derived[c].alias(c) if c in derived else F.col(c) for c in FACT_BODY])
 
 
 def fct_trips(stg: DataFrame, zones: DataFrame, with_id: bool = True, sunday: int = 1) -> DataFrame:

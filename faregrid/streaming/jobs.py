@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from faregrid.landing import LandingFolder
 from faregrid.operators.enrich import in_city, speed_mph, tip_percentage, with_time_dimensions
 from faregrid.operators.staging import company_of, stg_trips, valid_trip
-from faregrid.operators.zones import join_zone
+from faregrid.operators.zones import join_both_zones
 from faregrid.plans.marts import MONTHLY_KEYS, month_of, monthly_measures
 from faregrid.schemas import RAW_TRIP_COLUMNS
 from faregrid.sources.landing import expected_files
@@ -92,7 +92,7 @@ def incremental_monthly_summary(spark: SparkSession, landing: LandingFolder, sto
     trip updates its month and the rounded measures equal a batch rebuild.
     """
     stg = stg_trips(landing.stream_trips(spark))
-    joined = join_zone(join_zone(stg, zones, "pickup"), zones, "dropoff")
+    joined = join_both_zones(stg, zones)
     fact = with_time_dimensions(joined).withColumns({"avg_speed_mph": speed_mph(), "tip_percentage": tip_percentage()})
     fact = fact.where(in_city())
     summary = fact.withColumn("month", month_of()).groupBy(*MONTHLY_KEYS).agg(*monthly_measures())
