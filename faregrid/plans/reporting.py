@@ -19,5 +19,5 @@ def preview(df: DataFrame, n: int = 50, columns: Sequence[str] = PREVIEW_COLUMNS
 
 
 def order_report(df: DataFrame, *keys: Column | str) -> DataFrame:
-    """Sort an aggregated report; put NULLs last for ascending and first-class ties by the keys."""
+    """Sort an aggregated (small) report for presentation; pass the group keys last to break ties."""
     return df.orderBy(*keys)
