@@ -282,6 +282,11 @@ def ingest_trip_files(spark: SparkSession, source_dir: str) -> DataFrame:
     return streaming.ingest_landed_files(spark, _landing(source_dir), _store(spark, source_dir))
 
 
+def land_trip_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows of every trip file landed so far, each file appended once (a rerun adds nothing)."""
+    return streaming.ingest_new_files(spark, _landing(source_dir), _store(spark, source_dir))
+
+
 def streaming_hourly_volume(spark: SparkSession, source_dir: str) -> DataFrame:
     return streaming.streaming_hourly_volume(spark, _landing(source_dir), _store(spark, source_dir))
 

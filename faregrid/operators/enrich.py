@@ -29,6 +29,11 @@ def day_type(dow: Column | str = "day_of_week") -> Column:
     return F.when(c.isin(1, 7), F.lit("Weekend")).otherwise(F.lit("Weekday"))
 
 
+def with_day_type(df: DataFrame, sunday: int = 1) -> DataFrame:
+    """Weekend or Weekday from the pickup time; ``sunday=0`` uses Sunday-0 numbering (Monday only)."""
+    return df.withColumn("day_type", day_type(day_number("pickup_datetime", sunday)))
+
+
 def with_time_dimensions(df: DataFrame, sunday: int = 1) -> DataFrame:
     """trip_date, day_of_week, pickup_hour, month_name (``Jan``) and day_type from the pickup time."""
     dow = day_number("pickup_datetime", sunday)

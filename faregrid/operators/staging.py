@@ -65,8 +65,47 @@ def total_fare() -> Column:
     return F.round(s, 2)
 
 
+def with_duration_minutes(raw: DataFrame) -> DataFrame:
+    return raw.withColumn("trip_duration_minutes", duration_minutes())
+
+
+def with_total_fare(raw: DataFrame) -> DataFrame:
+    return raw.withColumn("total_fare", total_fare())
+
+
+def select_trip_columns(df: DataFrame) -> DataFrame:
+    """Rename the zone ids and reported seconds and keep the 18 staged columns.
+
+    Expects ``company``, ``trip_duration_minutes`` and ``total_fare`` to be present.
+    """
+    return df.select(
+        "company",
+        F.col("pulocationid").alias("pickup_zone_id"),
+        F.col("dolocationid").alias("dropoff_zone_id"),
+        "pickup_datetime",
+        "dropoff_datetime",
+        "trip_miles",
+        F.col("trip_time").alias("trip_duration_seconds"),
+        "trip_duration_minutes",
+        "base_passenger_fare",
+        "tolls",
+        "sales_tax",
+        "congestion_surcharge",
+        "airport_fee",
+        "tips",
+        "driver_pay",
+        "total_fare",
+        "shared_request_flag",
+        "wav_request_flag",
+    )
+
+
 def stg_trips(raw: DataFrame) -> DataFrame:
-    """Staged trips (18 columns) from the raw trip table; repeats are kept."""
+    """Staged trips (18 columns) from the raw trip table; repeats are kept.
+
+    Equivalent to ``select_trip_columns(with_total_fare(with_duration_minutes(
+    with_company(valid_trips(raw)))))``, written as one filter and one projection.
+    """
     return valid_trips(raw).select(
         company_of().alias("company"),
         F.col("pulocationid").alias("pickup_zone_id"),

@@ -50,6 +50,11 @@ def joined_trips(stg: DataFrame, zones: DataFrame, sunday: int = 1) -> DataFrame
     return joined.select(*[derived[c].alias(c) if c in derived else F.col(c) for c in FACT_BODY])
 
 
+def with_trip_id(joined: DataFrame) -> DataFrame:
+    """Number joined trips 1, 2, ... by pickup time, pickup zone, drop-off zone, then every other column."""
+    return with_row_number(joined, "pickup_datetime", TRIP_ID_ORDER, "trip_id")
+
+
 def fct_trips(stg: DataFrame, zones: DataFrame, with_id: bool = True, sunday: int = 1) -> DataFrame:
     """The fact: in-city trips only, numbered before the filter so ids keep their gaps.
 
@@ -59,7 +64,7 @@ def fct_trips(stg: DataFrame, zones: DataFrame, with_id: bool = True, sunday: in
     body = joined_trips(stg, zones, sunday)
     if not with_id:
         return body.where(in_city())
-    numbered = with_row_number(body, "pickup_datetime", TRIP_ID_ORDER, "trip_id")
+    numbered = with_trip_id(body)
     return numbered.where(in_city()).select(*FACT_COLUMNS)
 
 

@@ -16,6 +16,7 @@ from faregrid.streaming.jobs import (
     dedup_trip_stream,
     incremental_monthly_summary,
     ingest_landed_files,
+    ingest_new_files,
     row_key,
     streaming_hourly_volume,
 )
@@ -24,6 +25,7 @@ __all__ = [
     "dedup_trip_stream",
     "incremental_monthly_summary",
     "ingest_landed_files",
+    "ingest_new_files",
     "row_key",
     "streaming_hourly_volume",
 ]

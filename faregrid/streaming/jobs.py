@@ -134,3 +134,17 @@ def dedup_trip_stream(spark: SparkSession, landing: LandingFolder, store: TableS
     out = store.path("streams", f"{STATE_VERSION}/distinct_raw_trips")
     _run(distinct.writeStream.format("parquet").option("path", out).outputMode("append"), _checkpoint(store, "dedup"))
     return spark.read.parquet(out).select(*RAW_TRIP_COLUMNS)
+
+
+def ingest_new_files(spark: SparkSession, landing: LandingFolder, store: TableStore) -> DataFrame:
+    """Append the rows of each newly landed trip file to the landed trip table, exactly once.
+
+    The file source remembers every file name it has processed (in the
+    checkpoint), so a rerun skips files already landed and picks up new
+    ones; the file sink's commit log makes the append exactly-once. Rows
+    are kept as they are (both layouts conformed, no dedup).
+    """
+    trips = landing.stream_trips(spark)
+    out = store.path("landing", f"{STATE_VERSION}/trips")
+    _run(trips.writeStream.format("parquet").option("path", out).outputMode("append"), _checkpoint(store, "land_trips"))
+    return spark.read.parquet(out).select(*RAW_TRIP_COLUMNS)

@@ -104,3 +104,15 @@ def test_rejected_and_staged_add_up(spark, landing):
 def test_unmatched_zone_ids(spark, landing):
     rows = {(r.trip_end, r.zone_id): r.trips for r in jobs.unmatched_zone_trips(spark, landing).collect()}
     assert rows == {("pickup", 99): 1}
+
+
+def test_sunday_zero_numbering_marks_monday_only(spark, landing):
+    from faregrid.operators.staging import stg_trips, stg_zones
+    from faregrid.plans.fact import fct_trips
+
+    stg = stg_trips(jobs.raw_trip_table(spark, landing))
+    zones = jobs.staged_zones(spark, landing)
+    fact = {r.pickup_hour: r.day_type for r in fct_trips(stg, zones, with_id=False, sunday=0).collect()}
+    # a: Sunday 00:10, b: Monday 18:00, d: Saturday 12:00, e: Monday 08:00, f: Wednesday 23:00
+    assert fact == {0: "Weekday", 18: "Weekend", 12: "Weekday", 8: "Weekend", 23: "Weekday"}
+    assert stg_zones is not None
