@@ -16,6 +16,13 @@ The rows are range-partitioned by minute before numbering, so each task
 holds a contiguous stretch of time (a written table then gets few files
 per month) and the window needs no further exchange. The result equals the
 global numbering because the bucket is a prefix of the sort order.
+
+If one minute holds more rows than ``max_bucket_rows`` (a burst, or a
+large group of identical rows), minute buckets would put it in one task.
+The counts already show this, and then the rows are instead range-
+partitioned on the full sort key plus a per-row sequence number (which
+splits even identical rows), checkpointed, and numbered as the partition's
+offset plus the row's position in its sorted partition.
 """
 
 from __future__ import annotations
@@ -32,6 +39,8 @@ _EPOCH = "1970-01-01"
 # The offset table holds two longs per minute that has trips (at most about
 # 525,000 rows per year of data); up to this many rows it is broadcast.
 MAX_OFFSET_BROADCAST_ROWS = 2_000_000
+# Largest minute bucket numbered by one task; above it the full-key range path is used.
+MAX_BUCKET_ROWS = 5_000_000
 # Bucket of rows whose time is NULL: after every real minute.
 _NULL_MINUTE = 2**62
 
@@ -49,6 +58,7 @@ def with_row_number(
     order_cols: Sequence[str],
     id_col: str = "trip_id",
     max_broadcast_rows: int = MAX_OFFSET_BROADCAST_ROWS,
+    max_bucket_rows: int = MAX_BUCKET_ROWS,
 ) -> DataFrame:
     """Add ``id_col`` = 1, 2, ... in the order of ``time_col`` then ``order_cols``, ascending, NULLs last.
 
@@ -62,6 +72,9 @@ def with_row_number(
     # checkpoint folder so the offset steps below do not rescan the input.
     ensure_checkpoint_dir(df.sparkSession)
     per_minute = keyed.groupBy(hour, minute).agg(F.count(F.lit(1)).alias("_n")).checkpoint()
+    hottest = per_minute.agg(F.max("_n")).first()[0] or 0
+    if hottest > max_bucket_rows:
+        return _number_by_full_key_range(df, time_col, order_cols, id_col)
     per_hour = per_minute.groupBy(hour).agg(F.sum("_n").alias("_hn"))
     hour_order = Window.orderBy(F.col(hour).asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
     hour_offsets = per_hour.select(hour, F.coalesce(F.sum("_hn").over(hour_order), F.lit(0)).alias("_ho"))
@@ -80,3 +93,38 @@ def with_row_number(
     w = Window.partitionBy(minute).orderBy(*ordering)
     numbered = with_offset.withColumn(id_col, F.col("_offset") + F.row_number().over(w))
     return numbered.drop(minute, hour, "_offset")
+
+
+def _number_by_full_key_range(df: DataFrame, time_col: str, order_cols: Sequence[str], id_col: str) -> DataFrame:
+    """Skew-proof numbering: range partitions on the full key, then partition offset + position.
+
+    ``monotonically_increasing_id`` taken before the exchange is a stable
+    per-row tiebreak (it depends only on the input partition and position),
+    so identical rows can be spread over partitions. After the sorted
+    partitions are checkpointed, the same function yields each row's
+    position inside its partition (the low 33 bits), and a table of one
+    offset per partition (collected: one number per partition) completes
+    the id.
+    """
+    seq = "_fg_seq"
+    ordering = [F.col(time_col).asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in order_cols] + [F.col(seq).asc()]
+    ranged = (
+        df.withColumn(seq, F.monotonically_increasing_id())
+        .repartitionByRange(*ordering)
+        .sortWithinPartitions(*ordering)
+        .checkpoint(eager=True)
+    )
+    counts = sorted(
+        (r[0], r[1]) for r in ranged.groupBy(F.spark_partition_id()).agg(F.count(F.lit(1))).collect()
+    )
+    offsets, running = [], 0
+    for pid, n in counts:
+        offsets.append((pid, running))
+        running += n
+    spark = df.sparkSession
+    offset_table = spark.createDataFrame(offsets, "_fg_pid int, _fg_offset long")
+    positioned = ranged.withColumn("_fg_pid", F.spark_partition_id()).withColumn("_fg_pos", F.monotonically_increasing_id())
+    numbered = positioned.join(F.broadcast(offset_table), "_fg_pid", "left").withColumn(
+        id_col, F.col("_fg_offset") + F.col("_fg_pos").bitwiseAND(F.lit((1 << 33) - 1)) + F.lit(1)
+    )
+    return numbered.drop(seq, "_fg_pid", "_fg_pos", "_fg_offset")

@@ -36,6 +36,19 @@ def test_equals_global_row_number(spark):
         assert got == want
 
 
+def test_full_key_range_path_splits_hot_buckets(spark):
+    rows = _rows(2000)
+    # A burst: many rows in one minute, including identical copies.
+    burst = [(dt.datetime(2023, 3, 12, 8, 30, s % 60), s % 3, "z" if s % 2 else None) for s in range(600)]
+    df = spark.createDataFrame(rows + burst + burst[:50], "ts timestamp_ntz, zone long, tag string")
+    numbered = with_row_number(df.repartition(5), "ts", ["zone", "tag"], "rid", max_bucket_rows=100)
+    w = Window.orderBy(*[F.col(c).asc_nulls_last() for c in ("ts", "zone", "tag")])
+    brute = df.withColumn("rid", F.row_number().over(w))
+    got = sorted((tuple(r) for r in numbered.select("ts", "zone", "tag", "rid").collect()), key=lambda r: r[3])
+    want = sorted((tuple(r) for r in brute.select("ts", "zone", "tag", "rid").collect()), key=lambda r: r[3])
+    assert got == want
+
+
 def test_ids_are_dense_and_unique(spark, sf_small):
     from faregrid import jobs
 
