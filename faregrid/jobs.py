@@ -19,7 +19,9 @@ from faregrid.operators.staging import rejected_trips as _rejected_rows
 from faregrid.operators.staging import stg_trips, stg_zones
 from faregrid.operators.zones import unmatched_zone_trips as _unmatched
 from faregrid.plans import analyses, audits, learning, marts, refresh, reporting
-from faregrid.plans.fact import fct_trips
+from faregrid.operators.enrich import in_city
+from faregrid.operators.staging import stg_trips_with_times
+from faregrid.plans.fact import fct_trips, joined_trips
 from faregrid.plans.quality_suite import run_declared_checks
 from faregrid.sources.landing import pending_months as _pending
 from faregrid.sources.tables import TableStore, ensure_checkpoint_dir, warehouse_for
@@ -300,6 +302,18 @@ def dedup_trip_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return streaming.dedup_trip_stream(spark, _landing(source_dir), _store(spark, source_dir))
 
 
+def pickup_wait_by_borough(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rider waiting times per pickup borough and company over the fact's trips."""
+    raw = raw_trip_table(spark, source_dir)
+    stg = stg_trips_with_times(raw)
+    trips = joined_trips(stg, staged_zones(spark, source_dir), extra=("request_datetime", "on_scene_datetime"))
+    return analyses.pickup_waits(trips.where(in_city()))
+
+
+def airport_trip_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analyses.airport_trip_share(fact(spark, source_dir), staged_zones(spark, source_dir))
+
+
 # --- percentiles, distinct counts and models -------------------------------------------
 
 

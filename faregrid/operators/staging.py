@@ -156,3 +156,20 @@ def rejected_trips(raw: DataFrame) -> DataFrame:
     """
     reason = rejection_reason()
     return raw.select(*RAW_TRIP_COLUMNS, reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+def stg_trips_with_times(raw: DataFrame) -> DataFrame:
+    """Staged trips plus the request and driver-arrival times (for waiting-time reports)."""
+    staged = valid_trips(raw).select(
+        company_of().alias("company"),
+        F.col("pulocationid").alias("pickup_zone_id"),
+        F.col("dolocationid").alias("dropoff_zone_id"),
+        "request_datetime",
+        "on_scene_datetime",
+        *[c for c in RAW_TRIP_COLUMNS if c not in ("hvfhs_license_num", "pulocationid", "dolocationid",
+                                                    "request_datetime", "on_scene_datetime", "trip_time")],
+        F.col("trip_time").alias("trip_duration_seconds"),
+        duration_minutes().alias("trip_duration_minutes"),
+        total_fare().alias("total_fare"),
+    )
+    return staged

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from faregrid.functions.exact import exact_mean, exact_sum, pct, round2, to_exact_decimal
 from faregrid.functions.formatting import format_count, format_money, format_percent, format_price, hour_label
 from faregrid.operators.aggregates import mean_of_ratios, share_within
+from faregrid.operators.broadcast import broadcast_if_small
 from faregrid.operators.enrich import in_city_trips
 from faregrid.operators.ranking import rank_gap, top_k_per_group, top_k_with_ties
 from faregrid.operators.sketches import approx_distinct, approx_percentile, exact_percentile
@@ -358,3 +359,68 @@ def approx_distinct_routes(fct: DataFrame) -> DataFrame:
     return fct.groupBy("company").agg(
         _rows().alias("trips"), approx_distinct(["pickup_zone_id", "dropoff_zone_id"]).alias("approx_routes")
     )
+
+
+# --- service: waiting times and airport trips ------------------------------------------
+
+
+def _minutes_mean(seconds: F.Column) -> F.Column:
+    """Exact mean of whole seconds expressed in minutes, rounded half up to 2 places."""
+    total = F.sum(seconds).cast("decimal(30,0)")
+    return round2(total / (F.count(seconds) * F.lit(60)).cast("decimal(30,0)"))
+
+
+def pickup_waits(trips: DataFrame) -> DataFrame:
+    """Rider waiting times per pickup borough and company.
+
+    ``trips`` are fact-population trips (valid, both ends in the city) that
+    still carry the request and driver-arrival times. ``avg_wait_min`` is
+    the mean time from request to pickup and ``avg_arrival_min`` from
+    request to driver arrival, each over the trips where both times exist
+    and are in order; trips counts every row.
+    """
+    to_pickup = F.timestamp_diff("SECOND", F.col("request_datetime"), F.col("pickup_datetime"))
+    to_arrival = F.timestamp_diff("SECOND", F.col("request_datetime"), F.col("on_scene_datetime"))
+    return trips.groupBy("pickup_borough", "company").agg(
+        _rows().alias("trips"),
+        _minutes_mean(F.when(to_pickup >= 0, to_pickup)).alias("avg_wait_min"),
+        _minutes_mean(F.when(to_arrival >= 0, to_arrival)).alias("avg_arrival_min"),
+    )
+
+
+def airport_trip_share(fct: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per company: trips, trips that start or end in an airport service zone, and their shares of
+    trips and of fare revenue.
+
+    Airport zone ids are distinct ids from the (small) zone lookup, joined
+    by broadcast after a size check, so a repeated zone id cannot multiply
+    trips here.
+    """
+    airport_ids = broadcast_if_small(
+        zones.where(F.col("service_zone") == "Airports").select("zone_id").distinct()
+    )
+    flagged = fct
+    for end in ("pickup", "dropoff"):
+        flagged = flagged.join(
+            airport_ids.select(F.col("zone_id").alias(f"{end}_zone_id"), F.lit(True).alias(f"_{end}_airport")),
+            f"{end}_zone_id",
+            "left",
+        )
+    is_airport = F.coalesce(F.col("_pickup_airport"), F.lit(False)) | F.coalesce(F.col("_dropoff_airport"), F.lit(False))
+    fare = to_exact_decimal("total_fare")
+    g = flagged.groupBy("company").agg(
+        _rows().alias("trips"),
+        F.count_if(is_airport).alias("airport_trips"),
+        F.sum(F.when(is_airport, fare)).alias("_airport_fare"),
+        F.sum(fare).alias("_fare"),
+    )
+    return g.select(
+        "company",
+        "trips",
+        "airport_trips",
+        pct(F.col("airport_trips"), F.col("trips")).alias("airport_trip_pct"),
+        round2(F.col("_airport_fare")).alias("airport_revenue"),
+        round2(F.col("_airport_fare").cast("double") / F.nullif(F.col("_fare").cast("double"), F.lit(0.0)) * 100.0).alias(
+            "airport_revenue_pct"
+        ),
+    )

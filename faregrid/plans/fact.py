@@ -18,12 +18,13 @@ TRIP_ID_ORDER = ["pickup_zone_id", "dropoff_zone_id"] + [
 ]
 
 
-def joined_trips(stg: DataFrame, zones: DataFrame, sunday: int = 1) -> DataFrame:
+def joined_trips(stg: DataFrame, zones: DataFrame, sunday: int = 1, extra: tuple[str, ...] = ()) -> DataFrame:
     """Staged trips joined to both zone roles, with every fact column but the id.
 
     This is the fact before its borough filter; a repeated zone id has
     multiplied trips here. The zone lookup is counted once and broadcast to
     both joins when it is small; otherwise the joins are left to a shuffle.
+    ``extra`` names further columns of ``stg`` to carry along.
     """
     small = zones.count() <= DEFAULT_MAX_BROADCAST_ROWS
     joined = stg
@@ -47,7 +48,7 @@ def joined_trips(stg: DataFrame, zones: DataFrame, sunday: int = 1) -> DataFrame
         "tip_percentage": tip_percentage(),
     }
     # One projection builds every fact column, so the plan is analysed once.
-    return joined.select(*[derived[c].alias(c) if c in derived else F.col(c) for c in FACT_BODY])
+    return joined.select(*[derived[c].alias(c) if c in derived else F.col(c) for c in FACT_BODY], *extra)
 
 
 def with_trip_id(joined: DataFrame) -> DataFrame:
