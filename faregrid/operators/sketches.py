@@ -8,9 +8,10 @@ most trips costs no more than a small one.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Rank error of approximate percentiles is at most 1 / accuracy of the rows.
@@ -19,14 +20,51 @@ DEFAULT_ACCURACY = 10_000
 DEFAULT_RSD = 0.01
 
 
-def exact_percentile(df: DataFrame, col: str, p: float, value_name: str, count_name: str) -> DataFrame:
+def exact_percentile(
+    df: DataFrame, col: str, p: float, value_name: str, count_name: str, accuracy: int = DEFAULT_ACCURACY
+) -> DataFrame:
     """One row: the linearly interpolated ``p`` quantile of the non-NULL values, and their count.
 
-    Spark's exact percentile keeps a count per distinct value, so its
-    memory follows the number of distinct values (a few hundred thousand
-    distances at 0.001-mile resolution), not the number of rows.
+    With ``n`` values sorted into ``x[0..n-1]`` and ``h = p * (n - 1)``, the
+    result is ``x[floor(h)] + (x[ceil(h)] - x[floor(h)]) * (h - floor(h))``.
+
+    No task ever sees all values: a quantile sketch brackets the two target
+    ranks between values ``a`` and ``b`` (a band of about ``6 n / accuracy``
+    rows), one counting pass checks the bracket, and only the distinct
+    values inside it are counted and ranked exactly. If the bracket check
+    fails, it is widened to the whole range, which stays correct.
     """
-    return df.agg(F.percentile(F.col(col), p).alias(value_name), F.count(F.col(col)).alias(count_name))
+    v = F.col(col)
+    vals = df.select(v.alias("_v")).where(F.col("_v").isNotNull())
+    eps = 3.0 / accuracy
+    band = F.array(F.lit(max(0.0, p - eps)), F.lit(min(1.0, p + eps)))
+    first = vals.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("_v", band, accuracy).alias("ab"),
+        F.min("_v").alias("lo"),
+        F.max("_v").alias("hi"),
+    ).first()
+    n = first["n"]
+    spark = df.sparkSession
+    schema = f"`{value_name}` double, `{count_name}` long"
+    if n == 0:
+        return spark.createDataFrame([(None, 0)], schema)
+    h = p * (n - 1)
+    k_lo, k_hi = math.floor(h), math.ceil(h)
+    a, b = first["ab"]
+    below, upto = vals.agg(
+        F.count_if(F.col("_v") < F.lit(a)).alias("below"), F.count_if(F.col("_v") <= F.lit(b)).alias("upto")
+    ).first()
+    if not (below <= k_lo and upto > k_hi):
+        a, b, below = first["lo"], first["hi"], 0
+    inside = vals.where((F.col("_v") >= F.lit(a)) & (F.col("_v") <= F.lit(b))).groupBy("_v").agg(F.count(F.lit(1)).alias("c"))
+    upto_here = F.sum("c").over(Window.orderBy("_v").rowsBetween(Window.unboundedPreceding, 0))
+    ranked = inside.withColumn("_end", upto_here + F.lit(below)).withColumn("_start", F.col("_end") - F.col("c"))
+    picks = {
+        k: ranked.where((F.col("_start") <= k) & (F.col("_end") > k)).select("_v").first()[0] for k in {k_lo, k_hi}
+    }
+    value = picks[k_lo] + (picks[k_hi] - picks[k_lo]) * (h - k_lo)
+    return spark.createDataFrame([(float(value), n)], schema)
 
 
 def approx_percentile(c: Column | str, p: float, accuracy: int = DEFAULT_ACCURACY) -> Column:

@@ -48,3 +48,21 @@ def test_distinct_routes_within_five_percent(spark, sf_mid):
     }
     for r in jobs.approx_distinct_routes(spark, sf_mid).collect():
         assert abs(r.approx_routes - exact[r.company]) <= 0.05 * exact[r.company]
+
+
+def test_exact_percentile_with_hot_value_and_coarse_sketch(spark):
+    import random
+
+    from faregrid.operators.sketches import exact_percentile
+
+    rnd = random.Random(11)
+    values = [round(rnd.uniform(0, 50), 3) for _ in range(4000)] + [7.25] * 2000 + [None] * 30
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    clean = sorted(v for v in values if v is not None)
+    for p in (0.0, 0.05, 0.33, 0.5, 0.999, 1.0):
+        h = p * (len(clean) - 1)
+        lo, hi = int(h), min(int(h) + 1, len(clean) - 1)
+        want = clean[lo] + (clean[hi] - clean[lo]) * (h - lo)
+        for accuracy in (20, 10_000):
+            got = exact_percentile(df, "x", p, "v", "n", accuracy=accuracy).first()
+            assert got.n == len(clean) and abs(got.v - want) < 1e-9
