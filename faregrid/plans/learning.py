@@ -11,18 +11,22 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HOLDOUT_MODULUS = 10
 
-# Inputs the tip model may use (never tips or tip_percentage).
-TIP_NUMERIC = ["trip_miles", "trip_duration_minutes", "total_fare", "base_passenger_fare", "tolls",
-               "congestion_surcharge", "driver_pay", "avg_speed_mph", "pickup_hour", "day_of_week"]
-TIP_CATEGORICAL = ["company", "pickup_borough", "dropoff_borough", "day_type", "shared_request_flag", "wav_request_flag"]
+# Inputs of the tip model (never tips or tip_percentage): where the trip runs, how fast, how
+# expensive and how late. Fewer, informative inputs keep the model from fitting noise on small data.
+TIP_NUMERIC = ["avg_speed_mph", "total_fare", "pickup_hour"]
+TIP_CATEGORICAL = ["pickup_borough", "dropoff_borough"]
+# Regularization strengths tried on a validation split of the training rows.
+TIP_REG_GRID = [0.003, 0.01, 0.03, 0.1, 0.3]
 
 # Inputs the fare model may use (no fare parts, tips or driver pay).
 FARE_NUMERIC = ["trip_miles", "trip_duration_minutes", "pickup_hour", "day_of_week"]
@@ -50,14 +54,24 @@ def _prepare(fct: DataFrame, numeric: list[str]) -> DataFrame:
 
 
 def train_tip_model(fct: DataFrame) -> PipelineModel:
-    """Logistic regression of ``tips > 0`` on trip, time and place features (training rows only)."""
+    """Logistic regression of ``tips > 0`` on place, speed, fare and hour (training rows only).
+
+    The regularization strength is chosen by log loss on a validation split
+    of the training rows, so small data gets a model close to the base rate
+    and large data a sharper one.
+    """
     rows = _prepare(fct.where(F.col("tips").isNotNull()), TIP_NUMERIC).withColumn(
         "label", (F.col("tips") > 0).cast("double")
     )
-    model = Pipeline(stages=_features(TIP_NUMERIC, TIP_CATEGORICAL) + [
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001)
-    ])
-    return model.fit(rows.where(~is_holdout()))
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50)
+    search = TrainValidationSplit(
+        estimator=Pipeline(stages=_features(TIP_NUMERIC, TIP_CATEGORICAL) + [lr]),
+        estimatorParamMaps=ParamGridBuilder().addGrid(lr.regParam, TIP_REG_GRID).build(),
+        evaluator=MulticlassClassificationEvaluator(metricName="logLoss", labelCol="label"),
+        trainRatio=0.8,
+        seed=7,
+    )
+    return search.fit(rows.where(~is_holdout())).bestModel
 
 
 def score_tip_model(model: PipelineModel, fct: DataFrame) -> DataFrame:
