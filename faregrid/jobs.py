@@ -162,8 +162,13 @@ def tip_rate_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- loading and models written as tables -----------------------------------------------
 
 
-def _store(spark: SparkSession, source_dir: str) -> TableStore:
-    return TableStore(spark, warehouse_for(spark, source_dir))
+def _store(spark: SparkSession, source_dir: str, job: str) -> TableStore:
+    """The tables of one job over one landing folder.
+
+    Each job keeps its own folder, so jobs run side by side never replace
+    files that another job's returned DataFrame still reads.
+    """
+    return TableStore(spark, f"{warehouse_for(spark, source_dir)}/{job}")
 
 
 def conform_legacy_trips(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -171,11 +176,11 @@ def conform_legacy_trips(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def load_raw_trips(spark: SparkSession, source_dir: str) -> DataFrame:
-    return refresh.load_raw_trips(spark, _landing(source_dir), _store(spark, source_dir))
+    return refresh.load_raw_trips(spark, _landing(source_dir), _store(spark, source_dir, "load_raw_trips"))
 
 
 def load_raw_zones(spark: SparkSession, source_dir: str) -> DataFrame:
-    return refresh.load_raw_zones(spark, _landing(source_dir), _store(spark, source_dir))
+    return refresh.load_raw_zones(spark, _landing(source_dir), _store(spark, source_dir, "load_raw_zones"))
 
 
 def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -191,21 +196,21 @@ def build_stg_zones(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_fct_trips(spark: SparkSession, source_dir: str) -> DataFrame:
-    return refresh.write_fact(staged_trips(spark, source_dir), staged_zones(spark, source_dir), _store(spark, source_dir))
+    return refresh.write_fact(staged_trips(spark, source_dir), staged_zones(spark, source_dir), _store(spark, source_dir, "build_fct_trips"))
 
 
 def build_monthly_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return refresh.write_monthly_summary(fact(spark, source_dir), _store(spark, source_dir))
+    return refresh.write_monthly_summary(fact(spark, source_dir), _store(spark, source_dir, "build_monthly_summary"))
 
 
 def build_route_profitability(spark: SparkSession, source_dir: str) -> DataFrame:
-    written = refresh.write_route_profitability(fact(spark, source_dir), _store(spark, source_dir))
+    written = refresh.write_route_profitability(fact(spark, source_dir), _store(spark, source_dir, "build_route_profitability"))
     return written.orderBy(F.col("rev_per_mile").desc_nulls_last(), "pickup_borough", "dropoff_borough")
 
 
 def run_quality_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 21 declared checks on the loaded raw tables, the written fact and both marts."""
-    landing, store = _landing(source_dir), _store(spark, source_dir)
+    landing, store = _landing(source_dir), _store(spark, source_dir, "run_quality_checks")
     zones_raw = refresh.load_raw_zones(spark, landing, store)
     trips_raw = refresh.load_raw_trips(spark, landing, store)
     fct = refresh.write_fact(stg_trips(trips_raw), stg_zones(zones_raw), store)
@@ -221,7 +226,7 @@ def run_quality_checks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def daily_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """One full refresh; returns the check report (the command-line entry fails on error checks)."""
-    return refresh.daily_refresh(spark, _landing(source_dir), _store(spark, source_dir)).report
+    return refresh.daily_refresh(spark, _landing(source_dir), _store(spark, source_dir, "daily_refresh")).report
 
 
 # --- audits -------------------------------------------------------------------------------
@@ -261,7 +266,7 @@ def row_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def rejected_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw rows staging drops, with the first rule each breaks, written as their own table."""
-    store = _store(spark, source_dir)
+    store = _store(spark, source_dir, "rejected_trips")
     return store.replace_table(_rejected_rows(raw_trip_table(spark, source_dir)), "audit", "rejected_trips")
 
 
@@ -281,25 +286,25 @@ def pending_months(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ingest_trip_files(spark: SparkSession, source_dir: str) -> DataFrame:
-    return streaming.ingest_landed_files(spark, _landing(source_dir), _store(spark, source_dir))
+    return streaming.ingest_landed_files(spark, _landing(source_dir), _store(spark, source_dir, "ingest_trip_files"))
 
 
 def land_trip_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows of every trip file landed so far, each file appended once (a rerun adds nothing)."""
-    return streaming.ingest_new_files(spark, _landing(source_dir), _store(spark, source_dir))
+    return streaming.ingest_new_files(spark, _landing(source_dir), _store(spark, source_dir, "land_trip_files"))
 
 
 def streaming_hourly_volume(spark: SparkSession, source_dir: str) -> DataFrame:
-    return streaming.streaming_hourly_volume(spark, _landing(source_dir), _store(spark, source_dir))
+    return streaming.streaming_hourly_volume(spark, _landing(source_dir), _store(spark, source_dir, "streaming_hourly_volume"))
 
 
 def incremental_monthly_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     zones = staged_zones(spark, source_dir)
-    return streaming.incremental_monthly_summary(spark, _landing(source_dir), _store(spark, source_dir), zones)
+    return streaming.incremental_monthly_summary(spark, _landing(source_dir), _store(spark, source_dir, "incremental_monthly_summary"), zones)
 
 
 def dedup_trip_stream(spark: SparkSession, source_dir: str) -> DataFrame:
-    return streaming.dedup_trip_stream(spark, _landing(source_dir), _store(spark, source_dir))
+    return streaming.dedup_trip_stream(spark, _landing(source_dir), _store(spark, source_dir, "dedup_trip_stream"))
 
 
 def pickup_wait_by_borough(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -348,7 +353,7 @@ def tip_likelihood_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Train the tip model on non-held-out trips, save it, and score the held-out trips."""
     fct = _numbered_fact(spark, source_dir)
     model = learning.train_tip_model(fct)
-    model.write().overwrite().save(_store(spark, source_dir).path("models", "tip_likelihood"))
+    model.write().overwrite().save(_store(spark, source_dir, "tip_likelihood_model").path("models", "tip_likelihood"))
     return learning.score_tip_model(model, fct)
 
 
@@ -356,5 +361,5 @@ def fare_estimate_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Train the fare model on non-held-out trips, save it, and score the held-out trips."""
     fct = _numbered_fact(spark, source_dir)
     model = learning.train_fare_model(fct)
-    model.write().overwrite().save(_store(spark, source_dir).path("models", "fare_estimate"))
+    model.write().overwrite().save(_store(spark, source_dir, "fare_estimate_model").path("models", "fare_estimate"))
     return learning.score_fare_model(model, fct)

@@ -29,10 +29,10 @@ def top_k_per_group(counts: DataFrame, group: Sequence[str], measure: str, k: in
 
 def rank_gap(report: DataFrame, first: str, second: str, first_rank: str, second_rank: str) -> DataFrame:
     """Rank rows on two measures (largest first, NULLs last and tied) and add their difference."""
-    w1 = Window.orderBy(F.col(first).desc_nulls_last())
-    w2 = Window.orderBy(F.col(second).desc_nulls_last())
+    by_first = Window.orderBy(F.col(first).desc_nulls_last())
+    by_second = Window.orderBy(F.col(second).desc_nulls_last())
     return (
-        report.withColumn(first_rank, F.rank().over(w1))
-        .withColumn(second_rank, F.rank().over(w2))
+        report.withColumn(first_rank, F.rank().over(by_first))
+        .withColumn(second_rank, F.rank().over(by_second))
         .withColumn("rank_gap", F.col(first_rank) - F.col(second_rank))
     )

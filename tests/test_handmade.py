@@ -58,21 +58,21 @@ def test_route_mart_drops_small_routes(spark, landing):
 
 
 def test_reports(spark, landing):
-    q1 = by(jobs.company_revenue(spark, landing).collect(), "company")["Uber"]
-    assert (q1.total_trips, q1.gross_revenue, q1.platform_revenue, q1.avg_fare_per_trip) == (3, 21.75, 6.75, 10.88)
-    q3 = by(jobs.day_type_demand(spark, landing).collect(), "pickup_borough", "day_type")
-    assert q3[("Manhattan", "Weekend")].pct_of_day_week == 100.0
-    assert {q3[(b, "Weekday")].pct_of_day_week for b in ("Bronx", "Brooklyn", "Queens")} == {33.33}
-    q4 = by(jobs.route_revenue(spark, landing).collect(), "pickup_borough", "dropoff_borough")[("Manhattan", "Manhattan")]
-    assert (q4.rev_per_mile, q4.rev_per_hour, q4.total_trips) == (8.13, 99.0, 2)
-    q5 = by(jobs.borough_fare_vs_market(spark, landing).collect(), "pickup_borough")
-    assert q5["Bronx"].avg_fare is None and {r.total_avg_fare for r in q5.values()} == {16.69}
-    q6 = by(jobs.tips_by_company(spark, landing).collect(), "company")["Uber"]
-    assert (q6.avg_tip, q6.riders_that_tipped, q6.total_riders, q6.pct_of_tippers) == (2.38, 2, 3, 66.67)
-    q8 = by(jobs.driver_share(spark, landing).collect(), "company")["Uber"]
-    assert q8.pct_to_driver == 70.23
-    q9 = by(jobs.driver_earnings(spark, landing).collect(), "borough")["Manhattan"]
-    assert (q9.avg_pay_per_mile, q9.avg_pay_per_hour) == (5.25, 54.0)
+    revenue = by(jobs.company_revenue(spark, landing).collect(), "company")["Uber"]
+    assert (revenue.total_trips, revenue.gross_revenue, revenue.platform_revenue, revenue.avg_fare_per_trip) == (3, 21.75, 6.75, 10.88)
+    demand = by(jobs.day_type_demand(spark, landing).collect(), "pickup_borough", "day_type")
+    assert demand[("Manhattan", "Weekend")].pct_of_day_week == 100.0
+    assert {demand[(b, "Weekday")].pct_of_day_week for b in ("Bronx", "Brooklyn", "Queens")} == {33.33}
+    route = by(jobs.route_revenue(spark, landing).collect(), "pickup_borough", "dropoff_borough")[("Manhattan", "Manhattan")]
+    assert (route.rev_per_mile, route.rev_per_hour, route.total_trips) == (8.13, 99.0, 2)
+    fares = by(jobs.borough_fare_vs_market(spark, landing).collect(), "pickup_borough")
+    assert fares["Bronx"].avg_fare is None and {r.total_avg_fare for r in fares.values()} == {16.69}
+    tips = by(jobs.tips_by_company(spark, landing).collect(), "company")["Uber"]
+    assert (tips.avg_tip, tips.riders_that_tipped, tips.total_riders, tips.pct_of_tippers) == (2.38, 2, 3, 66.67)
+    share = by(jobs.driver_share(spark, landing).collect(), "company")["Uber"]
+    assert share.pct_to_driver == 70.23
+    earnings = by(jobs.driver_earnings(spark, landing).collect(), "borough")["Manhattan"]
+    assert (earnings.avg_pay_per_mile, earnings.avg_pay_per_hour) == (5.25, 54.0)
 
 
 def test_display_formats(spark, landing):

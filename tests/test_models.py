@@ -25,7 +25,7 @@ def test_tip_model_beats_base_rate(spark, sf_mid):
     model_loss = sum(loss(r.tip_probability, r.y) for r in rows) / len(rows)
     base_loss = sum(loss(rate, r.y) for r in rows) / len(rows)
     assert model_loss < base_loss
-    assert os.path.isdir(warehouse_for(spark, sf_mid) + "/models/tip_likelihood")
+    assert os.path.isdir(warehouse_for(spark, sf_mid) + "/tip_likelihood_model/models/tip_likelihood")
 
 
 def test_fare_model_halves_median_error(spark, sf_mid):
