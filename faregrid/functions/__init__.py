@@ -3,6 +3,7 @@
 from faregrid.functions.exact import (
     exact_mean,
     exact_sum,
+    exact_total,
     pct,
     round2,
     rounded_mean,
@@ -19,6 +20,7 @@ from faregrid.functions.formatting import (
 __all__ = [
     "exact_mean",
     "exact_sum",
+    "exact_total",
     "format_count",
     "format_money",
     "format_percent",

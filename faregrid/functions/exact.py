@@ -2,11 +2,14 @@
 
 Summing doubles gives results that depend on row order, so a rounded mean
 can change with the partitioning. Money and distances are therefore summed
-as decimals: each double is cast to a decimal through its shortest decimal
-text (Spark's double-to-decimal cast), added exactly, divided once, and only
-then rounded half up to two places. The result does not depend on how the
-rows are partitioned, which matters when the same report is produced by a
-batch job and by an incremental stream.
+exactly: a value that is a whole number of thousandths (all money and the
+reported distances) is added as an integer count of thousandths in a
+``long`` - plain arithmetic inside generated code - and any other value is
+cast to a decimal through its shortest decimal text and added as a decimal.
+The two partial sums are combined once per group, divided once for a mean,
+and only then rounded half up to two places. The result does not depend on
+how the rows are partitioned, which matters when the same report is
+produced by a batch job and by an incremental stream.
 """
 
 from __future__ import annotations
@@ -17,6 +20,11 @@ from pyspark.sql import functions as F
 # Wide enough for any amount or distance in the feed with eight decimals of
 # headroom; a sum of this type is decimal(38, 8).
 EXACT_TYPE = "decimal(28,8)"
+# Values that are whole thousandths (within this many thousandths) take the integer path.
+_UNITS_PER_ONE = 1000.0
+_UNIT_TOLERANCE = 5e-6
+# Above this magnitude a value always takes the decimal path (keeps the long sums far from overflow).
+_FAST_LIMIT = 1e12
 
 
 def _col(c: Column | str) -> Column:
@@ -33,15 +41,28 @@ def round2(c: Column | str) -> Column:
     return F.round(_col(c), 2).cast("double")
 
 
+def exact_total(c: Column | str) -> Column:
+    """Aggregate: exact decimal sum of the non-NULL values (unrounded); NULL if there are none."""
+    x = _col(c)
+    units = x * F.lit(_UNITS_PER_ONE)
+    whole = F.rint(units)
+    fast = (F.abs(units - whole) < F.lit(_UNIT_TOLERANCE)) & (F.abs(x) < F.lit(_FAST_LIMIT))
+    in_units = F.sum(F.when(fast, whole.cast("long")))
+    as_decimal = F.sum(F.when(~fast, to_exact_decimal(x)))
+    total = F.coalesce(in_units.cast("decimal(38,0)") / F.lit(int(_UNITS_PER_ONE)).cast("decimal(4,0)"), F.lit(0)) + F.coalesce(
+        as_decimal, F.lit(0)
+    )
+    return F.when(F.count(x) > 0, total)
+
+
 def exact_sum(c: Column | str) -> Column:
     """Aggregate: exact sum of the non-NULL values, rounded to 2 places; NULL if none."""
-    return round2(F.sum(to_exact_decimal(c)))
+    return round2(exact_total(c))
 
 
 def exact_mean(c: Column | str) -> Column:
     """Aggregate: exact mean of the non-NULL values, rounded to 2 places; NULL if none."""
-    d = to_exact_decimal(c)
-    return round2(F.sum(d) / F.nullif(F.count(d), F.lit(0)))
+    return round2(exact_total(c) / F.nullif(F.count(_col(c)), F.lit(0)))
 
 
 def rounded_mean(c: Column | str) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from faregrid.functions.exact import exact_mean, exact_sum, pct, round2, to_exact_decimal
+from faregrid.functions.exact import exact_mean, exact_sum, exact_total, pct, round2
 from faregrid.functions.formatting import format_count, format_money, format_percent, format_price, hour_label
 from faregrid.operators.aggregates import mean_of_ratios, share_within
 from faregrid.operators.broadcast import broadcast_if_small
@@ -27,8 +27,12 @@ def _rows() -> F.Column:
 
 
 def _exact_diff_sum(a: str, b: str) -> F.Column:
-    """Exact sum of ``a - b`` over rows where both are present, rounded."""
-    return round2(F.sum(to_exact_decimal(a) - to_exact_decimal(b)))
+    """Exact sum of ``a - b`` over rows where both are present, rounded.
+
+    The difference of two amounts in whole cents is itself whole cents to
+    within rounding noise, so it takes the exact integer path.
+    """
+    return exact_sum(F.col(a) - F.col(b))
 
 
 # --- revenue and pricing -------------------------------------------------------------
@@ -56,8 +60,9 @@ def company_revenue_display(report: DataFrame) -> DataFrame:
 
 
 def _fare_sums(fct: DataFrame, keys: list[str]) -> DataFrame:
-    fare = to_exact_decimal("total_fare")
-    return fct.groupBy(*keys).agg(_rows().alias("total_trips"), F.sum(fare).alias("_fare_sum"), F.count(fare).alias("_fare_n"))
+    return fct.groupBy(*keys).agg(
+        _rows().alias("total_trips"), exact_total("total_fare").alias("_fare_sum"), F.count("total_fare").alias("_fare_n")
+    )
 
 
 def _mean(sum_col: str, n_col: str) -> F.Column:
@@ -86,12 +91,11 @@ def borough_fare_vs_market(fct: DataFrame) -> DataFrame:
 
 def company_market_position(fct: DataFrame) -> DataFrame:
     """Each company's share of trips, platform margin and fare premium over the cheapest company."""
-    fare = to_exact_decimal("total_fare")
     g = fct.groupBy("company").agg(
         _rows().alias("_rows"),
-        F.sum(fare).alias("_fare_sum"),
-        F.count(fare).alias("_fare_n"),
-        F.sum(to_exact_decimal("total_fare") - to_exact_decimal("driver_pay")).alias("_platform"),
+        exact_total("total_fare").alias("_fare_sum"),
+        F.count("total_fare").alias("_fare_n"),
+        exact_total(F.col("total_fare") - F.col("driver_pay")).alias("_platform"),
     )
     whole = Window.partitionBy()
     mean = _mean("_fare_sum", "_fare_n").cast("double")
@@ -407,12 +411,11 @@ def airport_trip_share(fct: DataFrame, zones: DataFrame) -> DataFrame:
             "left",
         )
     is_airport = F.coalesce(F.col("_pickup_airport"), F.lit(False)) | F.coalesce(F.col("_dropoff_airport"), F.lit(False))
-    fare = to_exact_decimal("total_fare")
     g = flagged.groupBy("company").agg(
         _rows().alias("trips"),
         F.count_if(is_airport).alias("airport_trips"),
-        F.sum(F.when(is_airport, fare)).alias("_airport_fare"),
-        F.sum(fare).alias("_fare"),
+        exact_total(F.when(is_airport, F.col("total_fare"))).alias("_airport_fare"),
+        exact_total("total_fare").alias("_fare"),
     )
     return g.select(
         "company",
