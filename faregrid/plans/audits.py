@@ -63,8 +63,9 @@ def unexpected_licence_values(raw: DataFrame, accepted: tuple[str, ...] = tuple(
 def trips_outside_period(raw: DataFrame, start: dt.date = dt.date(2023, 1, 1), end: dt.date = dt.date(2024, 1, 1)) -> DataFrame:
     """Trips whose pickup falls before ``start`` or at/after ``end``, per pickup month."""
     t = F.col("pickup_datetime")
-    lo = F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz")
-    hi = F.lit(dt.datetime.combine(end, dt.time())).cast("timestamp_ntz")
+    # Bounds as text, so no session or process time zone can shift them.
+    lo = F.lit(f"{start.isoformat()} 00:00:00").cast("timestamp_ntz")
+    hi = F.lit(f"{end.isoformat()} 00:00:00").cast("timestamp_ntz")
     return (
         raw.where(t.isNotNull() & ((t < lo) | (t >= hi)))
         .groupBy(F.trunc(F.to_date(t), "month").alias("pickup_month"))
