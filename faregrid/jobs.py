@@ -5,7 +5,8 @@ trip file(s), the zone lookup and the landing listing (see
 ``faregrid.landing.LandingFolder``). Report jobs build the fact lazily from
 the raw files, so Catalyst prunes each one to the columns it needs; jobs
 that must persist a table write it under the warehouse derived from the
-session's checkpoint folder and return the table as read back.
+session's checkpoint folder (one folder per job) and return the table as
+read back.
 """
 
 from __future__ import annotations
@@ -15,12 +16,11 @@ from pyspark.sql import functions as F
 
 from faregrid import streaming
 from faregrid.landing import LandingFolder
+from faregrid.operators.enrich import in_city
 from faregrid.operators.staging import rejected_trips as _rejected_rows
-from faregrid.operators.staging import stg_trips, stg_zones
+from faregrid.operators.staging import stg_trips, stg_trips_with_times, stg_zones
 from faregrid.operators.zones import unmatched_zone_trips as _unmatched
 from faregrid.plans import analyses, audits, learning, marts, refresh, reporting
-from faregrid.operators.enrich import in_city
-from faregrid.operators.staging import stg_trips_with_times
 from faregrid.plans.fact import fct_trips, joined_trips
 from faregrid.plans.quality_suite import run_declared_checks
 from faregrid.sources.landing import pending_months as _pending
@@ -196,7 +196,8 @@ def build_stg_zones(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_fct_trips(spark: SparkSession, source_dir: str) -> DataFrame:
-    return refresh.write_fact(staged_trips(spark, source_dir), staged_zones(spark, source_dir), _store(spark, source_dir, "build_fct_trips"))
+    store = _store(spark, source_dir, "build_fct_trips")
+    return refresh.write_fact(staged_trips(spark, source_dir), staged_zones(spark, source_dir), store)
 
 
 def build_monthly_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -204,7 +205,8 @@ def build_monthly_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_route_profitability(spark: SparkSession, source_dir: str) -> DataFrame:
-    written = refresh.write_route_profitability(fact(spark, source_dir), _store(spark, source_dir, "build_route_profitability"))
+    store = _store(spark, source_dir, "build_route_profitability")
+    written = refresh.write_route_profitability(fact(spark, source_dir), store)
     return written.orderBy(F.col("rev_per_mile").desc_nulls_last(), "pickup_borough", "dropoff_borough")
 
 
@@ -295,12 +297,14 @@ def land_trip_files(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def streaming_hourly_volume(spark: SparkSession, source_dir: str) -> DataFrame:
-    return streaming.streaming_hourly_volume(spark, _landing(source_dir), _store(spark, source_dir, "streaming_hourly_volume"))
+    store = _store(spark, source_dir, "streaming_hourly_volume")
+    return streaming.streaming_hourly_volume(spark, _landing(source_dir), store)
 
 
 def incremental_monthly_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     zones = staged_zones(spark, source_dir)
-    return streaming.incremental_monthly_summary(spark, _landing(source_dir), _store(spark, source_dir, "incremental_monthly_summary"), zones)
+    store = _store(spark, source_dir, "incremental_monthly_summary")
+    return streaming.incremental_monthly_summary(spark, _landing(source_dir), store, zones)
 
 
 def dedup_trip_stream(spark: SparkSession, source_dir: str) -> DataFrame:
