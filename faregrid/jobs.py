@@ -319,6 +319,10 @@ def pickup_wait_by_borough(spark: SparkSession, source_dir: str) -> DataFrame:
     return analyses.pickup_waits(trips.where(in_city()))
 
 
+def monthly_route_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analyses.monthly_route_trend(fact(spark, source_dir))
+
+
 def airport_trip_share(spark: SparkSession, source_dir: str) -> DataFrame:
     return analyses.airport_trip_share(fact(spark, source_dir), staged_zones(spark, source_dir))
 

@@ -427,3 +427,20 @@ def airport_trip_share(fct: DataFrame, zones: DataFrame) -> DataFrame:
             "airport_revenue_pct"
         ),
     )
+
+
+def monthly_route_trend(fct: DataFrame) -> DataFrame:
+    """Revenue per mile and per hour of each borough route month by month, with the route's rank
+    by revenue per mile within its month (standard rank, NULLs last).
+
+    Shows whether the most profitable borough pairs stay on top; the
+    ranking window runs over the aggregated routes of one month.
+    """
+    revenue = F.col("total_fare") + F.col("tips")
+    g = fct.groupBy(month_of().alias("month"), "pickup_borough", "dropoff_borough").agg(
+        _rows().alias("total_trips"),
+        mean_of_ratios(revenue, "trip_miles").alias("rev_per_mile"),
+        mean_of_ratios(revenue, "trip_duration_minutes", 60.0).alias("rev_per_hour"),
+    )
+    w = Window.partitionBy("month").orderBy(F.col("rev_per_mile").desc_nulls_last())
+    return g.withColumn("mile_rank", F.rank().over(w))
