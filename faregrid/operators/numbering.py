@@ -5,17 +5,18 @@ a single task. Instead rows are numbered inside minute buckets of the
 pickup time and shifted by the number of rows in all earlier minutes:
 
 1. count rows per (hour, minute) bucket - a map-side combined aggregate,
-   checkpointed because it is read three times;
+   checkpointed because every later step reads it;
 2. offsets of each hour over all hours (one row per hour of the data's
    time span) and of each minute within its hour (partitioned by hour);
-3. attach the minute offset to each row - broadcast when the offset table
-   is below the broadcast limit, a shuffle join on the minute otherwise -
-   and add ``row_number()`` within the minute.
+3. cut the minutes into contiguous parts holding about the same number of
+   rows (exact, from the counts - no sampling pass), attach each row's part
+   and the part's starting offset - broadcast when the minute table is below
+   the broadcast limit, a shuffle join on the minute otherwise - and add
+   ``row_number()`` within the part.
 
-The rows are range-partitioned by minute before numbering, so each task
-holds a contiguous stretch of time (a written table then gets few files
-per month) and the window needs no further exchange. The result equals the
-global numbering because the bucket is a prefix of the sort order.
+Each task holds contiguous stretches of time (a written table then gets
+few files per month). The result equals the global numbering because the
+part is a prefix of the sort order.
 
 If one minute holds more rows than ``max_bucket_rows`` (a burst, or a
 large group of identical rows), minute buckets would put it in one task.
@@ -32,7 +33,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faregrid.operators.broadcast import broadcast_if_small
 from faregrid.sources.tables import ensure_checkpoint_dir
 
 _EPOCH = "1970-01-01"
@@ -69,30 +69,51 @@ def with_row_number(
     keyed = df.withColumn(minute, _minute_of(time_col)).withColumn(hour, F.floor(F.col(minute) / 60))
 
     # One row per minute that has rows; computed once and kept in the
-    # checkpoint folder so the offset steps below do not rescan the input.
+    # checkpoint folder so the steps below do not rescan the input.
     ensure_checkpoint_dir(df.sparkSession)
     per_minute = keyed.groupBy(hour, minute).agg(F.count(F.lit(1)).alias("_n")).checkpoint()
-    hottest = per_minute.agg(F.max("_n")).first()[0] or 0
-    if hottest > max_bucket_rows:
+    stats = per_minute.agg(
+        F.max("_n").alias("hottest"),
+        F.sum("_n").alias("total"),
+        F.count(F.lit(1)).alias("minutes"),
+        F.countDistinct(hour).alias("hours"),
+    ).first()
+    if not stats["total"]:
+        return df.withColumn(id_col, F.lit(None).cast("long"))
+    if stats["hottest"] > max_bucket_rows:
         return _number_by_full_key_range(df, time_col, order_cols, id_col)
-    per_hour = per_minute.groupBy(hour).agg(F.sum("_n").alias("_hn"))
+
     hour_order = Window.orderBy(F.col(hour).asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    per_hour = per_minute.groupBy(hour).agg(F.sum("_n").alias("_hn"))
     hour_offsets = per_hour.select(hour, F.coalesce(F.sum("_hn").over(hour_order), F.lit(0)).alias("_ho"))
+    if stats["hours"] <= max_broadcast_rows:
+        hour_offsets = F.broadcast(hour_offsets)
     minute_order = (
         Window.partitionBy(hour).orderBy(F.col(minute).asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
     )
     minute_offsets = (
         per_minute.select(hour, minute, F.coalesce(F.sum("_n").over(minute_order), F.lit(0)).alias("_mo"))
-        .join(broadcast_if_small(hour_offsets, max_broadcast_rows), hour, "left")
+        .join(hour_offsets, hour, "left")
         .select(minute, (F.col("_ho") + F.col("_mo")).alias("_offset"))
     )
 
-    ranged = keyed.repartitionByRange(F.col(minute).asc_nulls_last())
-    with_offset = ranged.join(broadcast_if_small(minute_offsets, max_broadcast_rows), minute, "left")
+    # Contiguous runs of minutes holding about the same number of rows: a
+    # minute's part follows from its offset, and a part starts at the
+    # offset of its first minute. Several parts per shuffle partition
+    # even out the hashing of part numbers to partitions.
+    parts = max(1, min(stats["minutes"], 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    part = F.floor(F.col("_offset") * F.lit(parts) / F.lit(stats["total"])).cast("long")
+    placed = minute_offsets.withColumn("_part", part).withColumn(
+        "_part_start", F.min("_offset").over(Window.partitionBy("_part"))
+    ).select(minute, "_part", "_part_start")
+    if stats["minutes"] <= max_broadcast_rows:
+        placed = F.broadcast(placed)
+
+    with_part = keyed.join(placed, minute, "left").repartition("_part")
     ordering = [F.col(time_col).asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in order_cols]
-    w = Window.partitionBy(minute).orderBy(*ordering)
-    numbered = with_offset.withColumn(id_col, F.col("_offset") + F.row_number().over(w))
-    return numbered.drop(minute, hour, "_offset")
+    w = Window.partitionBy("_part").orderBy(*ordering)
+    numbered = with_part.withColumn(id_col, F.col("_part_start") + F.row_number().over(w))
+    return numbered.drop(minute, hour, "_part", "_part_start")
 
 
 def _number_by_full_key_range(df: DataFrame, time_col: str, order_cols: Sequence[str], id_col: str) -> DataFrame:

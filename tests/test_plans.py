@@ -19,9 +19,10 @@ def test_fact_plan(spark, sf_small):
 def test_numbering_has_no_single_partition_over_trips(spark, sf_small):
     fact = jobs.fact(spark, sf_small, with_id=True)
     plan = _plan(fact)
-    # The only single-partition exchange is the one over per-hour counts.
+    # The only single-partition exchange is the one over per-hour counts;
+    # trip rows are exchanged by their part of the time range.
     assert plan.count("SinglePartition") <= 1
-    assert "rangepartitioning(_fg_minute" in plan
+    assert "hashpartitioning(_part" in plan
 
 
 def test_top_k_keeps_few_rows_in_the_ranking(spark, sf_small):
