@@ -97,3 +97,13 @@ def test_laws_on_reports(spark, sf_small):
         assert routes[(r.pickup_borough, r.dropoff_borough)] == (r.rev_per_mile, r.rev_per_hour, r.total_trips)
     for r in jobs.day_type_demand(spark, sf_small).groupBy("day_type").agg(F.sum("pct_of_day_week")).collect():
         assert abs(r[1] - 100) < 0.1
+
+
+def test_rows_written_are_observed(spark):
+    folder = write_landing(spark)
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-wh-"))
+    result = refresh.daily_refresh(spark, LandingFolder.at(folder), store, publish=False)
+    assert result.rows_written["raw.raw_trips"] == 13
+    assert result.rows_written["raw.raw_zones"] == 10
+    assert result.rows_written["marts.fct_trips"] == 5
+    assert result.report.count() == 21
