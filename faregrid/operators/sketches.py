@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,7 +36,16 @@ def exact_percentile(
     fails, it is widened to the whole range, which stays correct.
     """
     v = F.col(col)
-    vals = df.select(v.alias("_v")).where(F.col("_v").isNotNull())
+    # The value column is read by four passes; keep it (one double per row)
+    # instead of recomputing the input for each pass.
+    vals = df.select(v.alias("_v")).where(F.col("_v").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _bracketed_percentile(vals, p, value_name, count_name, accuracy)
+    finally:
+        vals.unpersist()
+
+
+def _bracketed_percentile(vals: DataFrame, p: float, value_name: str, count_name: str, accuracy: int) -> DataFrame:
     eps = 3.0 / accuracy
     band = F.array(F.lit(max(0.0, p - eps)), F.lit(min(1.0, p + eps)))
     first = vals.agg(
@@ -45,7 +55,7 @@ def exact_percentile(
         F.max("_v").alias("hi"),
     ).first()
     n = first["n"]
-    spark = df.sparkSession
+    spark = vals.sparkSession
     schema = f"`{value_name}` double, `{count_name}` long"
     if n == 0:
         return spark.createDataFrame([(None, 0)], schema)
