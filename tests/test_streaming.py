@@ -90,3 +90,14 @@ def test_dedup_stream(spark, sf_small):
     distinct = spark.read.parquet(os.path.join(folder, "trips-*.parquet")).select(*RAW_TRIP_COLUMNS).distinct()
     assert out.count() == again.count() == distinct.count()
     assert _rows(out) == _rows(distinct)
+
+
+def test_land_trip_files_once(spark, sf_small):
+    folder, landing, late = _split_landing(spark, sf_small)
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-wh-"))
+    first = streaming.ingest_new_files(spark, landing, store).count()
+    assert streaming.ingest_new_files(spark, landing, store).count() == first
+    write_single_file(late, os.path.join(folder, "trips-2.parquet"))
+    after = streaming.ingest_new_files(spark, landing, store)
+    assert after.count() == first + late.count()
+    assert _rows(after) == _rows(landing.raw_trips(spark))
