@@ -23,7 +23,7 @@ HOLDOUT_MODULUS = 10
 
 # Inputs of the tip model (never tips or tip_percentage): where the trip runs, how fast, how
 # expensive and how late. Fewer, informative inputs keep the model from fitting noise on small data.
-TIP_NUMERIC = ["avg_speed_mph", "total_fare", "pickup_hour"]
+TIP_NUMERIC = ["avg_speed_mph", "total_fare", "pickup_hour", "late_evening"]
 TIP_CATEGORICAL = ["pickup_borough", "dropoff_borough"]
 # Regularization strengths tried on a validation split of the training rows.
 TIP_REG_GRID = [0.003, 0.01, 0.03, 0.1, 0.3]
@@ -50,7 +50,9 @@ def _features(numeric: list[str], categorical: list[str]) -> list:
 
 
 def _prepare(fct: DataFrame, numeric: list[str]) -> DataFrame:
-    return fct.withColumns({c: F.col(c).cast("double") for c in numeric})
+    # Pickups from 22:00 tip more often; a linear hour term cannot express the jump.
+    derived = {"late_evening": (F.col("pickup_hour") >= 22).cast("double")}
+    return fct.withColumns({c: derived.get(c, F.col(c)).cast("double") for c in numeric})
 
 
 def train_tip_model(fct: DataFrame) -> PipelineModel:
