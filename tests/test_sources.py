@@ -107,3 +107,20 @@ def test_rows_written_are_observed(spark):
     assert result.rows_written["raw.raw_zones"] == 10
     assert result.rows_written["marts.fct_trips"] == 5
     assert result.report.count() == 21
+
+
+def test_zone_lookup_from_csv(spark):
+    from faregrid.sources.files import read_zones
+
+    folder = tempfile.mkdtemp(prefix="run-csv-")
+    path = os.path.join(folder, "taxi_zone_lookup.csv")
+    # Made-up lookup rows in the CSV layout, with mixed-case header names and N/A text.
+    with open(path, "w") as f:
+        f.write('"LocationID","Borough","Zone","service_zone"\n')
+        f.write('1,"EWR","Airport One","EWR"\n')
+        f.write('2,"Queens"," Spaced Zone ","Boro Zone"\n')
+        f.write('265,"N/A","Outside","N/A"\n')
+    zones = read_zones(spark, path)
+    assert [f.dataType.simpleString() for f in zones.schema.fields] == ["bigint", "string", "string", "string"]
+    rows = sorted(tuple(r) for r in zones.collect())
+    assert rows == [(1, "EWR", "Airport One", "EWR"), (2, "Queens", " Spaced Zone ", "Boro Zone"), (265, "N/A", "Outside", "N/A")]
