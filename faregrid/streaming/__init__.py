@@ -3,8 +3,9 @@
 Every job reads files as a stream, keeps its progress and state in a
 checkpoint folder under the warehouse, and runs with
 ``trigger(availableNow=True)``: each run processes whatever arrived since
-the last one and stops. A run stopped half way resumes from the last
-committed batch, so no row is lost or counted twice.
+the last one and stops; ``max_files_per_trigger`` bounds each micro-batch.
+A run stopped half way resumes from the last committed batch, so no row
+is lost or counted twice.
 
 Aggregating jobs write their complete result each batch with an
 idempotent overwrite (``foreachBatch``), which is safe to replay; the

@@ -62,14 +62,16 @@ def ingest_landed_files(spark: SparkSession, landing: LandingFolder, store: Tabl
     return store.read("landing", "landed_files")
 
 
-def streaming_hourly_volume(spark: SparkSession, landing: LandingFolder, store: TableStore) -> DataFrame:
+def streaming_hourly_volume(
+    spark: SparkSession, landing: LandingFolder, store: TableStore, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Hourly trip counts per company of valid trips, maintained as trip files arrive.
 
     No watermark: a late trip (even months late) still updates its hour, so
     the result always equals the batch count. The state is one row per
     (hour, company) with trips, bounded by the time span, not the volume.
     """
-    trips = landing.stream_trips(spark).where(valid_trip()).select(company_of().alias("company"), "pickup_datetime")
+    trips = landing.stream_trips(spark, max_files_per_trigger=max_files_per_trigger).where(valid_trip()).select(company_of().alias("company"), "pickup_datetime")
     counts = trips.groupBy(F.window("pickup_datetime", "1 hour"), "company").agg(F.count(F.lit(1)).alias("trips"))
     def shape(batch: DataFrame) -> DataFrame:
         return batch.select(
@@ -83,7 +85,13 @@ def streaming_hourly_volume(spark: SparkSession, landing: LandingFolder, store:
     return store.read("marts", "hourly_volume")
 
 
-def incremental_monthly_summary(spark: SparkSession, landing: LandingFolder, store: TableStore, zones: DataFrame) -> DataFrame:
+def incremental_monthly_summary(
+    spark: SparkSession,
+    landing: LandingFolder,
+    store: TableStore,
+    zones: DataFrame,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """The monthly mart kept current from the trip stream instead of rebuilt.
 
     Staging, both zone joins (stream-static, zones broadcast when small),
@@ -91,7 +99,7 @@ def incremental_monthly_summary(spark: SparkSession, landing: LandingFolder, sto
     the state keeps exact decimal sums and counts per mart key, so a late
     trip updates its month and the rounded measures equal a batch rebuild.
     """
-    stg = stg_trips(landing.stream_trips(spark))
+    stg = stg_trips(landing.stream_trips(spark, max_files_per_trigger=max_files_per_trigger))
     joined = join_both_zones(stg, zones)
     fact = with_time_dimensions(joined).withColumns({"avg_speed_mph": speed_mph(), "tip_percentage": tip_percentage()})
     fact = fact.where(in_city())
@@ -121,14 +129,16 @@ def row_key(cols: Sequence[str], schema: T.StructType) -> Column:
     return F.sha2(F.concat(*parts), 256)
 
 
-def dedup_trip_stream(spark: SparkSession, landing: LandingFolder, store: TableStore) -> DataFrame:
+def dedup_trip_stream(
+    spark: SparkSession, landing: LandingFolder, store: TableStore, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """One row per distinct raw trip row, however far apart its copies arrive.
 
     The stream keeps the digest of every row seen (state grows with the
     number of distinct rows, which the output does too) and appends new
     distinct rows through the exactly-once file sink.
     """
-    raw = landing.stream_trips(spark, include_legacy=False)
+    raw = landing.stream_trips(spark, include_legacy=False, max_files_per_trigger=max_files_per_trigger)
     keyed = raw.withColumn("_row_key", row_key(RAW_TRIP_COLUMNS, raw.schema))
     distinct = keyed.dropDuplicates(["_row_key"]).drop("_row_key")
     out = store.path("streams", f"{STATE_VERSION}/distinct_raw_trips")
@@ -136,7 +146,9 @@ def dedup_trip_stream(spark: SparkSession, landing: LandingFolder, store: TableS
     return spark.read.parquet(out).select(*RAW_TRIP_COLUMNS)
 
 
-def ingest_new_files(spark: SparkSession, landing: LandingFolder, store: TableStore) -> DataFrame:
+def ingest_new_files(
+    spark: SparkSession, landing: LandingFolder, store: TableStore, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Append the rows of each newly landed trip file to the landed trip table, exactly once.
 
     The file source remembers every file name it has processed (in the
@@ -144,7 +156,7 @@ def ingest_new_files(spark: SparkSession, landing: LandingFolder, store: TableSt
     ones; the file sink's commit log makes the append exactly-once. Rows
     are kept as they are (both layouts conformed, no dedup).
     """
-    trips = landing.stream_trips(spark)
+    trips = landing.stream_trips(spark, max_files_per_trigger=max_files_per_trigger)
     out = store.path("landing", f"{STATE_VERSION}/trips")
     _run(trips.writeStream.format("parquet").option("path", out).outputMode("append"), _checkpoint(store, "land_trips"))
     return spark.read.parquet(out).select(*RAW_TRIP_COLUMNS)

@@ -101,3 +101,13 @@ def test_land_trip_files_once(spark, sf_small):
     after = streaming.ingest_new_files(spark, landing, store)
     assert after.count() == first + late.count()
     assert _rows(after) == _rows(landing.raw_trips(spark))
+
+
+def test_small_batches_give_the_same_counts(spark, sf_small):
+    folder, landing, late = _split_landing(spark, sf_small)
+    write_single_file(late, os.path.join(folder, "trips-2.parquet"))
+    one_file_batches = streaming.streaming_hourly_volume(
+        spark, landing, TableStore(spark, tempfile.mkdtemp(prefix="run-wh-")), max_files_per_trigger=1
+    )
+    all_at_once = streaming.streaming_hourly_volume(spark, landing, TableStore(spark, tempfile.mkdtemp(prefix="run-wh-")))
+    assert _rows(one_file_batches) == _rows(all_at_once)
