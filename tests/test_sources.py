@@ -124,3 +124,17 @@ def test_zone_lookup_from_csv(spark):
     assert [f.dataType.simpleString() for f in zones.schema.fields] == ["bigint", "string", "string", "string"]
     rows = sorted(tuple(r) for r in zones.collect())
     assert rows == [(1, "EWR", "Airport One", "EWR"), (2, "Queens", " Spaced Zone ", "Boro Zone"), (265, "N/A", "Outside", "N/A")]
+
+
+def test_preview_rows_come_from_staged_trips(spark, sf_small):
+    from collections import Counter
+
+    preview = [tuple(r) for r in jobs.preview_staged_trips(spark, sf_small).collect()]
+    staged = Counter(
+        tuple(r)
+        for r in jobs.build_stg_trips(spark, sf_small)
+        .select("company", "total_fare", "trip_miles", "trip_duration_minutes")
+        .collect()
+    )
+    assert len(preview) == 50
+    assert not Counter(preview) - staged
