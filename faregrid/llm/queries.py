@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faregrid.llm import bpe, exact_dedup, license_scan, line_quality, mixing, url_blocking
+from faregrid.llm import bpe, exact_dedup, license_scan, line_quality, mixing, near_dedup, url_blocking
 
 #: Source weights, dealt to the sources in code-point order.
 SOURCE_WEIGHTS = [5, 2, 1]
@@ -71,3 +71,8 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     return encoded.select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256")
     )
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document."""
+    return near_dedup.near_duplicate_groups(read(spark, folder, "documents"))
