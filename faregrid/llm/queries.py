@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faregrid.llm import bpe, exact_dedup, license_scan, line_quality, mixing, near_dedup, url_blocking
+from faregrid.llm import bpe, exact_dedup, language_id, license_scan, line_quality, mixing, near_dedup, toxicity, url_blocking
 
 #: Source weights, dealt to the sources in code-point order.
 SOURCE_WEIGHTS = [5, 2, 1]
@@ -76,3 +76,28 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near_dedup.near_duplicate_groups(read(spark, folder, "documents"))
+
+
+def id_fold(folds: int, column: str = "doc_id") -> Column:
+    """The fold of a document, from the CRC-32 of its id as text."""
+    return F.crc32(F.col(column).cast("string").cast("binary")) % folds
+
+
+def learned_toxicity(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    """The toxicity model learned from labelled documents outside fold 0 of 5."""
+    return toxicity.fit_toxicity(read(spark, folder, "documents"), read(spark, folder, "labels").where(id_fold(5) != 0))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity score of every document; fold 0 of 5 is held out from learning."""
+    scores = toxicity.score_toxicity(read(spark, folder, "documents"), learned_toxicity(spark, folder))
+    return scores.select("doc_id", (id_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The predicted language of every document; fold 2 of 4 is held out from learning."""
+    docs = read(spark, folder, "documents")
+    model = language_id.fit_language_model(docs.where(id_fold(4) != 2))
+    return language_id.identify_languages(docs, model).select(
+        "doc_id", (id_fold(4) == 2).alias("held_out"), F.col("language").alias("lang_pred"), F.col("probability").alias("score")
+    )
