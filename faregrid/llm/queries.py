@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faregrid.llm import bpe, exact_dedup, language_id, license_scan, line_quality, mixing, near_dedup, toxicity, url_blocking
+from faregrid.llm import bpe, exact_dedup, language_id, license_scan, line_quality, mixing, near_dedup, suffix_dedup, toxicity, url_blocking
 
 #: Source weights, dealt to the sources in code-point order.
 SOURCE_WEIGHTS = [5, 2, 1]
@@ -101,3 +101,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return language_id.identify_languages(docs, model).select(
         "doc_id", (id_fold(4) == 2).alias("held_out"), F.col("language").alias("lang_pred"), F.col("probability").alias("score")
     )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages that an earlier one holds."""
+    cleaned = suffix_dedup.remove_repeated_passages(read(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -73,6 +73,15 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return hashes, np.searchsorted(starts, offsets)
 
 
+def byte_run_hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """A hash of every run of ``width`` bytes."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE[data] * _powers(_STEP, len(data)), out=sums[1:])
+    inverse = np.uint64(pow(int(_STEP), -1, 1 << 64))
+    n = len(data) - width + 1
+    return mix((sums[width:] - sums[:n]) * _powers(inverse, n))
+
+
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int = WIDTH) -> list[np.ndarray]:
     """The sorted distinct shingle hashes of each text; a text with fewer words than ``width`` has one shingle of all."""
     words, firsts = word_hashes(data, offsets)
