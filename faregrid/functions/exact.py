@@ -55,6 +55,15 @@ def exact_total(c: Column | str) -> Column:
     return F.when(F.count(x) > 0, total)
 
 
+def exact_quotient(total: Column, n: Column) -> Column:
+    """An exact total divided by a count, to 20 decimals; NULL for a count of 0.
+
+    Spark keeps only 6 decimals when it divides its widest decimals, and rounding such a
+    quotient again can go the wrong way, so both sides are narrowed first.
+    """
+    return total.cast("decimal(24,6)") / F.nullif(n, F.lit(0)).cast("decimal(13,0)")
+
+
 def exact_sum(c: Column | str) -> Column:
     """Aggregate: exact sum of the non-NULL values, rounded to 2 places; NULL if none."""
     return round2(exact_total(c))
@@ -62,7 +71,7 @@ def exact_sum(c: Column | str) -> Column:
 
 def exact_mean(c: Column | str) -> Column:
     """Aggregate: exact mean of the non-NULL values, rounded to 2 places; NULL if none."""
-    return round2(exact_total(c) / F.nullif(F.count(_col(c)), F.lit(0)))
+    return round2(exact_quotient(exact_total(c), F.count(_col(c))))
 
 
 def rounded_mean(c: Column | str) -> Column:

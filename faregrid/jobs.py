@@ -20,7 +20,7 @@ from faregrid.operators.enrich import in_city
 from faregrid.operators.staging import rejected_trips as _rejected_rows
 from faregrid.operators.staging import stg_trips, stg_trips_with_times, stg_zones
 from faregrid.operators.zones import unmatched_zone_trips as _unmatched
-from faregrid.plans import analyses, audits, learning, marts, refresh, reporting
+from faregrid.plans import analyses, landings, audits, learning, marts, refresh, reporting
 from faregrid.plans.fact import fct_trips, joined_trips
 from faregrid.plans.quality_suite import run_declared_checks
 from faregrid.sources.landing import pending_months as _pending
@@ -371,3 +371,29 @@ def fare_estimate_model(spark: SparkSession, source_dir: str) -> DataFrame:
     model = learning.train_fare_model(fct)
     model.write().overwrite().save(_store(spark, source_dir, "fare_estimate_model").path("models", "fare_estimate"))
     return learning.score_fare_model(model, fct)
+
+
+def _fact_with(spark: SparkSession, source_dir: str, *extra: str) -> DataFrame:
+    """The fact's rows with further columns of their raw trips."""
+    trips = joined_trips(stg_trips_with_times(raw_trip_table(spark, source_dir)), staged_zones(spark, source_dir), extra=extra)
+    return trips.where(in_city())
+
+
+def fare_component_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the total fare is made of, per company and pickup borough."""
+    return analyses.fare_component_breakdown(_fact_with(spark, source_dir, "sales_tax", "airport_fee"))
+
+
+def shared_match_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often shared-ride requests are matched, per month and company."""
+    return analyses.shared_match_rate(_fact_with(spark, source_dir, "shared_match_flag"))
+
+
+def late_arrival_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many trips of each pickup month arrive in later files."""
+    return landings.late_arrival_profile(spark.read.parquet(f"{source_dir}/filed_trips.parquet"))
+
+
+def republished_file_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What changed in trip files that were published again."""
+    return landings.republished_file_changes(spark.read.parquet(f"{source_dir}/filed_trips.parquet"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +12,15 @@ from faregrid.sources.files import conform_schema, read_legacy_trips, read_trips
 
 
 def _stream_files(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None) -> DataFrame:
-    """A file stream over the folder of ``path`` restricted to its file name (a glob may be used)."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", os.path.basename(path))
+    """A stream of the files at ``path``: a file, a folder of part files or a glob of either.
+
+    By default the file source skips files older than a week before the newest one; here none is skipped.
+    """
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(os.path.dirname(path) or ".")
+    # The file source takes a plain path for a folder; as a pattern it may be a single file too.
+    return reader.parquet(path if re.search(r"[*?\[{]", path) else f"{path[:-1]}[{path[-1]}]")
 
 
 @dataclass(frozen=True)
@@ -35,10 +39,11 @@ class LandingFolder:
 
     @classmethod
     def at(cls, folder: str) -> "LandingFolder":
+        """The usual names; trip tables added later (``raw_trips-2.parquet``) belong to the folder too."""
         folder = folder.rstrip("/")
         return cls(
-            trip_files=(f"{folder}/raw_trips.parquet",),
-            legacy_trip_files=(f"{folder}/legacy_trips.parquet",),
+            trip_files=(f"{folder}/raw_trips*.parquet",),
+            legacy_trip_files=(f"{folder}/legacy_trips*.parquet",),
             zone_file=f"{folder}/raw_zones.parquet",
             listing_file=f"{folder}/landed_files.parquet",
         )
@@ -84,8 +89,3 @@ class LandingFolder:
         for p in parts[1:]:
             out = out.unionByName(p)
         return out
-
-    def stream_listing(self, spark: SparkSession) -> DataFrame:
-        """The landing listing as a stream of listing files."""
-        schema = spark.read.parquet(self.listing_file).schema
-        return _stream_files(spark, self.listing_file, schema, None)

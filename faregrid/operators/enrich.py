@@ -10,13 +10,6 @@ from pyspark.sql import functions as F
 from faregrid.schemas import EXCLUDED_BOROUGHS, UNKNOWN_BOROUGH
 
 
-def default_boroughs(df: DataFrame) -> DataFrame:
-    """A NULL pickup or drop-off borough becomes Unknown; zone names stay NULL."""
-    return df.withColumns(
-        {c: F.coalesce(F.col(c), F.lit(UNKNOWN_BOROUGH)) for c in ("pickup_borough", "dropoff_borough")}
-    )
-
-
 def day_number(ts: Column | str = "pickup_datetime", sunday: int = 1) -> Column:
     """Day of week, Sunday 1 to Saturday 7; ``sunday=0`` numbers Sunday 0 to Saturday 6."""
     c = F.col(ts) if isinstance(ts, str) else ts
@@ -29,11 +22,6 @@ def day_type(dow: Column | str = "day_of_week") -> Column:
     return F.when(c.isin(1, 7), F.lit("Weekend")).otherwise(F.lit("Weekday"))
 
 
-def with_day_type(df: DataFrame, sunday: int = 1) -> DataFrame:
-    """Weekend or Weekday from the pickup time; ``sunday=0`` uses Sunday-0 numbering (Monday only)."""
-    return df.withColumn("day_type", day_type(day_number("pickup_datetime", sunday)))
-
-
 def with_time_dimensions(df: DataFrame, sunday: int = 1) -> DataFrame:
     """trip_date, day_of_week, pickup_hour, month_name (``Jan``) and day_type from the pickup time."""
     dow = day_number("pickup_datetime", sunday)
@@ -48,29 +36,26 @@ def with_time_dimensions(df: DataFrame, sunday: int = 1) -> DataFrame:
     )
 
 
+def _decimal(column: str, places: int) -> Column:
+    """The decimal value of a double column, so that a quotient is rounded half up from its exact value."""
+    return F.col(column).try_cast(f"decimal({12 + places},{places})")
+
+
 def speed_mph() -> Column:
     """Miles per hour from the rounded minutes; NULL unless minutes > 0."""
     return F.when(
         F.col("trip_duration_minutes") > 0,
-        F.round(F.col("trip_miles") / (F.col("trip_duration_minutes") / 60.0), 2),
+        F.round(_decimal("trip_miles", 6) * 60 / _decimal("trip_duration_minutes", 2), 2).cast("double"),
     )
 
 
 def tip_percentage() -> Column:
     """Tips as a percent of the total fare when the fare is positive, else 0."""
     return F.when(
-        F.col("total_fare") > 0, F.round(F.col("tips") / F.col("total_fare") * 100.0, 2)
+        F.col("total_fare") > 0, F.round(_decimal("tips", 6) * 100 / _decimal("total_fare", 2), 2).cast("double")
     ).otherwise(F.lit(0.0))
 
 
-def with_speed(df: DataFrame) -> DataFrame:
-    return df.withColumn("avg_speed_mph", speed_mph())
-
-
-def with_tip_percentage(df: DataFrame) -> DataFrame:
-    return df.withColumn("tip_percentage", tip_percentage())
-
-
 def in_city(ends: Sequence[str] = ("pickup", "dropoff"), excluded: Sequence[str] = EXCLUDED_BOROUGHS) -> Column:
     """Predicate: the borough at each named end is a city borough (exact text)."""
     cond = None

@@ -48,14 +48,6 @@ def join_both_zones(trips: DataFrame, zones: DataFrame, max_broadcast_rows: int
     return join_zone(join_zone(trips, zones, "pickup", broadcast=small), zones, "dropoff", broadcast=small)
 
 
-def join_pickup_zone(stg: DataFrame, zones: DataFrame, **kw) -> DataFrame:
-    return join_zone(stg, zones, "pickup", **kw)
-
-
-def join_dropoff_zone(stg: DataFrame, zones: DataFrame, **kw) -> DataFrame:
-    return join_zone(stg, zones, "dropoff", **kw)
-
-
 def unmatched_zone_trips(stg: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips per (trip end, zone id) whose id matches no staged zone; a NULL id forms its own row.
 

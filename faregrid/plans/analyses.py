@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from faregrid.functions.exact import exact_mean, exact_sum, exact_total, pct, round2
+from faregrid.functions.exact import exact_mean, exact_quotient, exact_sum, exact_total, pct, round2
 from faregrid.functions.formatting import format_count, format_money, format_percent, format_price, hour_label
 from faregrid.operators.aggregates import mean_of_ratios, share_within
 from faregrid.operators.broadcast import broadcast_if_small
@@ -66,12 +66,12 @@ def _fare_sums(fct: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _mean(sum_col: str, n_col: str) -> F.Column:
-    return F.col(sum_col) / F.nullif(F.col(n_col), F.lit(0))
+    return exact_quotient(F.col(sum_col), F.col(n_col))
 
 
 def _overall_mean(sum_col: str, n_col: str) -> F.Column:
     whole = Window.partitionBy()
-    return F.sum(sum_col).over(whole) / F.nullif(F.sum(n_col).over(whole), F.lit(0))
+    return exact_quotient(F.sum(sum_col).over(whole), F.sum(n_col).over(whole))
 
 
 def borough_fare_vs_market(fct: DataFrame) -> DataFrame:
@@ -196,15 +196,20 @@ def day_type_share_shift(fct: DataFrame) -> DataFrame:
 
 
 def zone_flow_balance(fct: DataFrame) -> DataFrame:
-    """Pickups against drop-offs per zone id; positive net means vehicles accumulate."""
-    ups = fct.where(F.col("pickup_zone_id").isNotNull()).groupBy(F.col("pickup_zone_id").alias("zone_id")).agg(
-        _rows().alias("pickups")
+    """Pickups against drop-offs per zone id; positive net means more vehicles leave than arrive.
+
+    Trips are counted once per zone pair, and each pair then counts for both of its ends.
+    """
+    pairs = fct.groupBy("pickup_zone_id", "dropoff_zone_id").agg(_rows().alias("n"))
+    none = F.lit(0).cast("long")
+    ends = F.array(
+        F.struct(F.col("pickup_zone_id").alias("zone_id"), F.col("n").alias("pickups"), none.alias("dropoffs")),
+        F.struct(F.col("dropoff_zone_id").alias("zone_id"), none.alias("pickups"), F.col("n").alias("dropoffs")),
     )
-    downs = fct.where(F.col("dropoff_zone_id").isNotNull()).groupBy(F.col("dropoff_zone_id").alias("zone_id")).agg(
-        _rows().alias("dropoffs")
+    both = pairs.select(F.inline(ends)).where("zone_id IS NOT NULL").groupBy("zone_id")
+    return both.agg(F.sum("pickups").alias("pickups"), F.sum("dropoffs").alias("dropoffs")).withColumn(
+        "net", F.col("pickups") - F.col("dropoffs")
     )
-    both = ups.join(downs, "zone_id", "full_outer").na.fill(0, ["pickups", "dropoffs"])
-    return both.select("zone_id", "pickups", "dropoffs", (F.col("pickups") - F.col("dropoffs")).alias("net"))
 
 
 def speed_by_hour(fct: DataFrame) -> DataFrame:
@@ -227,14 +232,15 @@ def daily_revenue_series(fct: DataFrame) -> DataFrame:
 def rolling_weekly_trips(fct: DataFrame) -> DataFrame:
     """Daily trips per company, gaps filled with 0, with a trailing seven-day total and mean.
 
-    Daily counts are small (companies x days); the calendar of each company
-    is generated from its first to last date and the trailing window runs
-    over that calendar, partitioned by company.
+    Daily counts are small (companies x days); each day is followed by the empty days
+    before the company's next one, and the trailing window runs over that calendar.
     """
-    daily = fct.groupBy("company", "trip_date").agg(_rows().alias("trips"))
-    spans = daily.groupBy("company").agg(F.min("trip_date").alias("_first"), F.max("trip_date").alias("_last"))
-    calendar = spans.select("company", F.explode(F.sequence("_first", "_last")).alias("trip_date"))
-    filled = calendar.join(daily, ["company", "trip_date"], "left").na.fill(0, ["trips"])
+    daily = fct.groupBy("company", "trip_date").agg(_rows().alias("_trips"))
+    following = F.lead("trip_date").over(Window.partitionBy("company").orderBy("trip_date"))
+    last_empty = F.coalesce(F.date_sub(following, 1), F.col("trip_date"))
+    filled = daily.withColumn("_last", last_empty).select(
+        "company", F.col("trip_date").alias("_day"), "_trips", F.explode(F.sequence("trip_date", "_last")).alias("trip_date")
+    ).withColumn("trips", F.when(F.col("trip_date") == F.col("_day"), F.col("_trips")).otherwise(F.lit(0)))
     w = Window.partitionBy("company").orderBy("trip_date").rowsBetween(-6, 0)
     return filled.withColumn("trips_7d", F.sum("trips").over(w)).select(
         "company", "trip_date", "trips", "trips_7d", round2(F.col("trips_7d") / 7.0).alias("avg_7d")
@@ -251,7 +257,7 @@ def monthly_growth(fct: DataFrame) -> DataFrame:
     prev_trips = F.lag("trips").over(w)
     p = F.when(prev_month == F.add_months(F.col("month"), -1), prev_trips)
     return g.select(
-        "company", "month", "trips", "revenue", round2((F.col("trips") - p) / p.cast("double") * 100.0).alias("trips_change_pct")
+        "company", "month", "trips", "revenue", round2((F.col("trips") - p) * 100.0 / p.cast("double")).alias("trips_change_pct")
     )
 
 
@@ -444,3 +450,40 @@ def monthly_route_trend(fct: DataFrame) -> DataFrame:
     )
     w = Window.partitionBy("month").orderBy(F.col("rev_per_mile").desc_nulls_last())
     return g.withColumn("mile_rank", F.rank().over(w))
+
+
+# --- fare parts and shared rides ----------------------------------------------------
+
+
+def fare_component_breakdown(trips: DataFrame) -> DataFrame:
+    """Shares of the total fare by component, per company and pickup borough.
+
+    ``trips`` are fact rows with their sales_tax and airport_fee. Shares use only rows with a total fare.
+    """
+    parts = {
+        "base_fare_pct": "base_passenger_fare",
+        "tolls_pct": "tolls",
+        "sales_tax_pct": "sales_tax",
+        "congestion_surcharge_pct": "congestion_surcharge",
+        "airport_fee_pct": "airport_fee",
+    }
+    priced = F.col("total_fare").isNotNull()
+    sums = trips.groupBy("company", "pickup_borough").agg(
+        _rows().alias("total_trips"),
+        exact_total("total_fare").alias("_total"),
+        *[exact_total(F.when(priced, F.coalesce(F.col(c), F.lit(0.0)))).alias(c) for c in parts.values()],
+    )
+    share = lambda c: (F.col(c).cast("decimal(24,6)") * 100) / F.nullif(F.col("_total").cast("decimal(20,6)"), F.lit(0).cast("decimal(20,6)"))
+    return sums.select(
+        "company", "pickup_borough", "total_trips", round2("_total").alias("total_revenue"), *[round2(share(c)).alias(name) for name, c in parts.items()]
+    )
+
+
+def shared_match_rate(trips: DataFrame) -> DataFrame:
+    """How often shared-ride requests are matched, per month and company; ``trips`` are fact rows with shared_match_flag."""
+    asked = F.col("shared_request_flag") == "Y"
+    return (
+        trips.groupBy(month_of().alias("month"), "company")
+        .agg(F.count_if(asked).alias("shared_requests"), F.count_if(asked & (F.col("shared_match_flag") == "Y")).alias("matched_requests"))
+        .withColumn("match_pct", pct(F.col("matched_requests"), F.col("shared_requests")))
+    )

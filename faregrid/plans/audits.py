@@ -108,8 +108,8 @@ def row_reconciliation(raw: DataFrame, zones: DataFrame) -> DataFrame:
     totals = joined.agg(
         F.count(F.lit(1)).alias("raw"),
         F.count_if(valid).alias("staged"),
-        F.sum(F.when(valid, F.coalesce(F.col("pu_m"), F.lit(1)) * F.coalesce(F.col("do_m"), F.lit(1))).otherwise(0)).alias("joined"),
-        F.sum(F.when(valid, F.coalesce(F.col("pu_c"), F.lit(0)) * F.coalesce(F.col("do_c"), F.lit(0))).otherwise(0)).alias("fact"),
+        F.coalesce(F.sum(F.when(valid, F.coalesce("pu_m", F.lit(1)) * F.coalesce("do_m", F.lit(1)))), F.lit(0)).alias("joined"),
+        F.coalesce(F.sum(F.when(valid, F.coalesce("pu_c", F.lit(0)) * F.coalesce("do_c", F.lit(0)))), F.lit(0)).alias("fact"),
     )
     return totals.unpivot([], ["raw", "staged", "joined", "fact"], "stage", "rows").select(
         "stage", F.col("rows").cast("long").alias("rows")

@@ -16,8 +16,3 @@ def preview(df: DataFrame, n: int = 50, columns: Sequence[str] = PREVIEW_COLUMNS
     found, so the cost does not grow with the table.
     """
     return df.select(*columns).limit(n)
-
-
-def order_report(df: DataFrame, *keys: Column | str) -> DataFrame:
-    """Sort an aggregated (small) report for presentation; pass the group keys last to break ties."""
-    return df.orderBy(*keys)

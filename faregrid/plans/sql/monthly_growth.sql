@@ -4,5 +4,5 @@ WITH g AS (
     FROM fct_trips GROUP BY 1, 2
 )
 SELECT g.company, g.month, g.trips, g.revenue,
-       CAST(ROUND(CAST(CAST(CAST(g.trips - p.trips AS DOUBLE) / p.trips * 100.0::DOUBLE AS VARCHAR) AS DECIMAL(38,18)), 2) AS DOUBLE) AS trips_change_pct
+       CAST(ROUND(CAST(CAST((g.trips - p.trips) * 100.0::DOUBLE / p.trips AS VARCHAR) AS DECIMAL(38,18)), 2) AS DOUBLE) AS trips_change_pct
 FROM g LEFT JOIN g p ON p.company = g.company AND p.month = CAST(g.month - INTERVAL 1 MONTH AS DATE)

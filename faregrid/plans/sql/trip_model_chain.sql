@@ -47,9 +47,9 @@ joined_trips AS (
         t.trip_miles, t.trip_duration_minutes, t.base_passenger_fare, t.total_fare, t.tips, t.driver_pay,
         t.tolls, t.congestion_surcharge,
         CASE WHEN t.trip_duration_minutes > 0
-             THEN CAST(ROUND(CAST(CAST(t.trip_miles / (t.trip_duration_minutes / 60.0::DOUBLE) AS VARCHAR) AS DECIMAL(38,18)), 2) AS DOUBLE) END AS avg_speed_mph,
+             THEN CAST((CAST(ROUND(t.trip_miles * 1000000) AS HUGEINT) * 12 + CAST(ROUND(t.trip_duration_minutes * 100) AS HUGEINT) * 10) // (CAST(ROUND(t.trip_duration_minutes * 100) AS HUGEINT) * 20) AS DOUBLE) / 100 END AS avg_speed_mph,
         CASE WHEN t.total_fare > 0
-             THEN CAST(ROUND(CAST(CAST(t.tips / t.total_fare * 100.0::DOUBLE AS VARCHAR) AS DECIMAL(38,18)), 2) AS DOUBLE) ELSE 0.0::DOUBLE END AS tip_percentage,
+             THEN SIGN(t.tips) * CAST((CAST(ROUND(ABS(t.tips) * 1000000) AS HUGEINT) * 2 + CAST(ROUND(t.total_fare * 100) AS HUGEINT)) // (CAST(ROUND(t.total_fare * 100) AS HUGEINT) * 2) AS DOUBLE) / 100 ELSE 0.0::DOUBLE END AS tip_percentage,
         t.shared_request_flag, t.wav_request_flag
     FROM stg_trips t
     LEFT JOIN stg_zones pz ON t.pickup_zone_id = pz.zone_id

@@ -2,11 +2,9 @@
 
 from faregrid.sources.files import (
     conform_schema,
-    normalize_timestamps,
     read_legacy_trips,
     read_trips,
     read_zones,
-    rows_per_source_file,
 )
 from faregrid.sources.landing import expected_trip_files, pending_months
 from faregrid.sources.tables import TableStore, checkpoint_root, warehouse_for
@@ -16,11 +14,9 @@ __all__ = [
     "checkpoint_root",
     "conform_schema",
     "expected_trip_files",
-    "normalize_timestamps",
     "pending_months",
     "read_legacy_trips",
     "read_trips",
     "read_zones",
-    "rows_per_source_file",
     "warehouse_for",
 ]

@@ -45,23 +45,6 @@ def _time_from_any(c: Column, source_type: T.DataType) -> Column:
     return c.cast(T.TimestampNTZType())
 
 
-def normalize_timestamps(df: DataFrame, cols: Sequence[str] = TIME_COLUMNS) -> DataFrame:
-    """Turn text times (``yyyy-MM-dd HH:mm:ss``, ``NaT`` for missing) into ``timestamp_ntz``.
-
-    Columns that are absent are skipped; columns already holding times are
-    cast without any time-zone shift.
-    """
-    types = {f.name.lower(): f for f in df.schema.fields}
-    out = []
-    for name in df.columns:
-        field = types[name.lower()]
-        if name.lower() in {c.lower() for c in cols}:
-            out.append(_time_from_any(F.col(name), field.dataType).alias(name))
-        else:
-            out.append(F.col(name))
-    return df.select(*out)
-
-
 def conform_schema(df: DataFrame, schema: T.StructType = RAW_TRIPS) -> DataFrame:
     """Land ``df`` in ``schema``: names matched without regard to case, values cast.
 
@@ -105,13 +88,3 @@ def read_zones(spark: SparkSession, path: str, infer: bool = False) -> DataFrame
     else:
         raw = spark.read.parquet(path)
     return conform_schema(raw, RAW_ZONES)
-
-
-def rows_per_source_file(df: DataFrame, label: str = "source") -> DataFrame:
-    """Rows each scanned file contributed, named by the file name without extension.
-
-    Uses the scan's hidden ``_metadata`` column, so it must be applied to a
-    DataFrame read straight from files.
-    """
-    name = F.regexp_replace(F.col("_metadata.file_name"), r"\.[^.]*$", "")
-    return df.select(name.alias(label)).groupBy(label).agg(F.count(F.lit(1)).alias("rows_loaded"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
 
 from pyspark.errors import AnalysisException
@@ -47,7 +48,8 @@ def warehouse_for(spark: SparkSession, source_dir: str) -> str:
     Tables built from different landing folders never overwrite each other,
     and a rerun over the same folder reuses (and replaces) the same tables.
     """
-    tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+    place = source_dir if re.match(r"[A-Za-z][\w+.-]*:", source_dir) else os.path.abspath(source_dir)
+    tag = hashlib.sha1(place.encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/faregrid-warehouse/{tag}"
 
 
@@ -102,19 +104,34 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(layer, name))
-        table = self.read(layer, name)
+        # With its schema given, a table without rows (and so without part files) can be read too.
+        table = self.spark.read.schema(df.schema).parquet(self.path(layer, name))
         self.rows_written[f"{layer}.{name}"] = table.count()
         return table
 
     def publish(self, layer: str, name: str) -> str:
-        """Register the table in the catalog as ``<layer>.<name>`` for SQL users."""
+        """Register the table in the catalog as ``<layer>.<name>`` for SQL users.
+
+        A table of that name that lies elsewhere is not this store's and is left alone (an error).
+        """
         qualified = f"`{layer}`.`{name}`"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}` LOCATION '{self.root}/{layer}'")
-        self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        if self.spark.catalog.tableExists(f"{layer}.{name}"):
+            found = self.spark.sql(f"DESCRIBE FORMATTED {qualified}").where("col_name = 'Location'").first()
+            if found is None or _plain(found["data_type"]) != _plain(self.path(layer, name)):
+                raise ValueError(f"{layer}.{name} exists and is not stored at {self.path(layer, name)}")
+            self.spark.sql(f"DROP TABLE {qualified}")
         self.spark.catalog.createTable(f"{layer}.{name}", path=self.path(layer, name), source="parquet")
+        if any(column.isPartition for column in self.spark.catalog.listColumns(f"{layer}.{name}")):
+            self.spark.catalog.recoverPartitions(f"{layer}.{name}")
         return f"{layer}.{name}"
 
 
+def _plain(location: str) -> str:
+    """A location without ``file:`` and with single slashes, for comparison."""
+    return re.sub(r"/+", "/", re.sub(r"^file:", "", location)).rstrip("/")
+
+
 def publish_view(df: DataFrame, name: str) -> str:
     """Publish a lazily computed model (staging) as a session view."""
     df.createOrReplaceTempView(name)

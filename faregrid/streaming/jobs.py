@@ -47,19 +47,19 @@ def ingest_landed_files(spark: SparkSession, landing: LandingFolder, store: Tabl
     """Record each expected file once, with its earliest listing row.
 
     Expected names are the twelve monthly trip files of ``year`` and the
-    zone file, matched exactly. The state holds one row per expected name,
-    so it stays tiny however long the listing grows.
+    zone file, matched exactly. The listing is read anew each time and merged
+    into the record by earliest landing, so a listing rewritten in place is
+    picked up, a rerun changes nothing, and a name once recorded stays.
+    The record has at most one row per expected name.
     """
-    listing = landing.stream_listing(spark).where(F.col("file_name").isin(*expected_files(year)))
-    first = listing.groupBy("file_name").agg(F.min(F.struct("landed_at", "landing_id")).alias("first"))
-    def shape(batch: DataFrame) -> DataFrame:
-        return batch.select("file_name", "first.landing_id", "first.landed_at")
-
-    _run(
-        first.writeStream.outputMode("complete").foreachBatch(_overwrite_into(store, "landing", "landed_files", shape)),
-        _checkpoint(store, "landed_files"),
-    )
-    return store.read("landing", "landed_files")
+    columns = ["file_name", "landing_id", "landed_at"]
+    listed = landing.listing(spark).where(F.col("file_name").isin(*expected_files(year))).select(*columns)
+    if store.exists("landing", "landed_files"):
+        listed = listed.unionByName(store.read("landing", "landed_files").select(*columns))
+    first = listed.groupBy("file_name").agg(F.min(F.struct("landed_at", "landing_id")).alias("first"))
+    # At most 13 rows: held here because they replace the table they were partly read from.
+    record = first.select("file_name", "first.landing_id", "first.landed_at")
+    return store.replace_table(spark.createDataFrame(record.collect(), record.schema), "landing", "landed_files")
 
 
 def streaming_hourly_volume(
