@@ -177,6 +177,6 @@ def mix_documents(docs: DataFrame, weights: DataFrame, id_col: str = "doc_id", *
     plan = mixing_plan(docs, weights, id_col, **options).where("copies > 0")
     plan = plan.groupBy(F.col("doc_id").alias("_mixed")).agg(F.max("copies").alias("_copies"))
     repeated = docs.join(plan, docs[id_col].eqNullSafe(plan["_mixed"])).withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))
+        "_copy", F.explode(F.sequence(F.lit(1), plan["_copies"].cast("int")))
     )
     return repeated.select(*[docs[c] for c in docs.columns])
