@@ -91,8 +91,9 @@ def test_mix_reaches_targets(spark):
     taken = {}
     for row in plan:
         assert row.size == len((texts[row.doc_id] or "").split()) and 0 <= row.taken <= 3 * row.size
-        taken.setdefault(row.target, [0, row.source_size])[0] += row.taken
-    assert all(abs(got - target) <= 60 and target <= 3 * size + 1e-6 for target, (got, size) in taken.items())
+        taken.setdefault((row.target, row.source_size), [0])[0] += row.taken
+    assert len(taken) == 4
+    assert all(abs(got - target) <= 60 and target <= 3 * size + 1e-6 for (target, size), (got,) in taken.items())
 
 
 def test_components_of_chains_and_stars(spark):
