@@ -112,14 +112,13 @@ class TableStore:
     def publish(self, layer: str, name: str) -> str:
         """Register the table in the catalog as ``<layer>.<name>`` for SQL users.
 
-        A table of that name that lies elsewhere is not this store's and is left alone (an error).
+        An earlier registration is replaced; its files stay. A table that owns its data is left alone (an error).
         """
         qualified = f"`{layer}`.`{name}`"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}` LOCATION '{self.root}/{layer}'")
         if self.spark.catalog.tableExists(f"{layer}.{name}"):
-            found = self.spark.sql(f"DESCRIBE FORMATTED {qualified}").where("col_name = 'Location'").first()
-            if found is None or _plain(found["data_type"]) != _plain(self.path(layer, name)):
-                raise ValueError(f"{layer}.{name} exists and is not stored at {self.path(layer, name)}")
+            if self.spark.catalog.getTable(f"{layer}.{name}").tableType != "EXTERNAL":
+                raise ValueError(f"{layer}.{name} exists and owns its data; publishing would delete it")
             self.spark.sql(f"DROP TABLE {qualified}")
         self.spark.catalog.createTable(f"{layer}.{name}", path=self.path(layer, name), source="parquet")
         if any(column.isPartition for column in self.spark.catalog.listColumns(f"{layer}.{name}")):
@@ -127,11 +126,6 @@ class TableStore:
         return f"{layer}.{name}"
 
 
-def _plain(location: str) -> str:
-    """A location without ``file:`` and with single slashes, for comparison."""
-    return re.sub(r"/+", "/", re.sub(r"^file:", "", location)).rstrip("/")
-
-
 def publish_view(df: DataFrame, name: str) -> str:
     """Publish a lazily computed model (staging) as a session view."""
     df.createOrReplaceTempView(name)

@@ -34,3 +34,9 @@ def test_result_does_not_depend_on_partitioning(spark):
     one = df.coalesce(1).agg(exact_mean("x")).first()[0]
     many = df.repartition(13).agg(exact_mean("x")).first()[0]
     assert one == many
+
+
+def test_mean_of_many_rows_is_rounded_once(spark):
+    # 10,000 values of 0.02 and 10,001 of 0.01 have a mean just below 0.015.
+    values = spark.range(20001).selectExpr("CASE WHEN id < 10000 THEN 0.02D ELSE 0.01D END AS x")
+    assert values.agg(exact_mean("x")).first()[0] == 0.01

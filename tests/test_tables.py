@@ -2,6 +2,8 @@
 
 import tempfile
 
+import pytest
+
 from pyspark.sql import types as T
 
 from faregrid.sources.tables import TableStore, publish_view
@@ -29,3 +31,26 @@ def test_publish_view(spark):
     df = spark.createDataFrame([(1, "a")], SCHEMA)
     publish_view(df, "kv_view")
     assert spark.sql("SELECT count(*) AS n FROM kv_view").first().n == 1
+
+
+def test_published_partitioned_table_has_its_rows(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-publish-"))
+    rows = spark.createDataFrame([(1, "2023-01"), (2, "2023-02")], "n int, month string")
+    for _ in range(2):
+        store.replace_table(rows, "lake", "by_month", partition_by=["month"])
+        store.publish("lake", "by_month")
+        assert spark.table("lake.by_month").count() == 2
+    empty = store.replace_table(rows.limit(0), "lake", "nothing", partition_by=["month"])
+    assert empty.count() == 0 and empty.columns == ["n", "month"]
+
+
+def test_publish_leaves_tables_with_their_own_data(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-publish-"))
+    rows = spark.range(3)
+    store.replace_table(rows, "lake", "owned", None)
+    spark.sql("CREATE DATABASE IF NOT EXISTS lake")
+    rows.write.mode("overwrite").saveAsTable("lake.owned")
+    with pytest.raises(ValueError):
+        store.publish("lake", "owned")
+    assert spark.table("lake.owned").count() == 3
+    spark.sql("DROP TABLE lake.owned")
