@@ -37,7 +37,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 60) -> DataFrame:
         seen = state
         both = links.unionByName(links.select(F.col("near").alias("node"), F.col("node").alias("near")))
         large = _with_minimum(both).where("near > node").select(F.col("near").alias("node"), F.col("low").alias("near"))
-        small = _with_minimum(large.where("node <> near").distinct())
+        small = _with_minimum(large.where("node <> near"))
         links = (
             small.select(F.col("near").alias("node"), F.col("low").alias("near"))
             .unionByName(small.select("node", F.col("low").alias("near")))

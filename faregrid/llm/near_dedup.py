@@ -24,7 +24,7 @@ from faregrid.sources.tables import ensure_checkpoint_dir
 #: 30 bands of 4 coordinates miss a pair of similarity 0.75 once in about 90,000 times.
 BANDS, ROWS = 30, 4
 #: Members of a bucket that the others are compared with in one round.
-PIVOTS = 5
+PIVOTS = 3
 
 
 def permute(x: np.ndarray) -> np.ndarray:
@@ -101,22 +101,20 @@ def _shingles(docs: DataFrame) -> DataFrame:
 
 
 def _similar(pairs: DataFrame, percent: int) -> DataFrame:
-    """Of the pairs (a, b, a_set, b_set), the (a, b) whose sets reach the similarity."""
+    """The (low, high) of the pairs (low, high, a_set, b_set) whose sets reach the similarity."""
 
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hits = []
             for x, y in zip(batch.column("a_set"), batch.column("b_set")):
                 x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                common = 0
-                if 100 * min(len(x), len(y)) >= percent * max(len(x), len(y)):
-                    both = np.sort(np.concatenate([x, y]), kind="stable")
-                    common = int((both[1:] == both[:-1]).sum())
+                both = np.sort(np.concatenate([x, y]), kind="stable")
+                common = int((both[1:] == both[:-1]).sum())
                 hits.append(100 * common >= percent * (len(x) + len(y) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(hits, pa.bool_()))
+            yield batch.select(["low", "high"]).filter(pa.array(hits, pa.bool_()))
 
-    id_type = pairs.schema["a"].dataType.simpleString()
-    return pairs.mapInArrow(verified, f"a {id_type}, b {id_type}")
+    id_type = pairs.schema["low"].dataType.simpleString()
+    return pairs.mapInArrow(verified, f"low {id_type}, high {id_type}")
 
 
 def near_duplicate_groups(
@@ -142,40 +140,47 @@ def near_duplicate_groups(
     # Equal sets are one node, named by its smallest document.
     nodes = sketches.where("content IS NOT NULL").groupBy("content").agg(F.min("doc_id").alias("node"))
     members = sketches.select("doc_id", "n_shingles", "content", "buckets").join(nodes, "content", "left")
-    single = members.where("doc_id = node").select("node", F.explode("buckets").alias("bucket")).distinct().checkpoint()
+    single = members.where("doc_id = node").select("node", "n_shingles", F.explode("buckets").alias("bucket")).distinct().checkpoint()
     crowded = single.join(single.groupBy("bucket").count().where("count > 1").select("bucket"), "bucket").checkpoint()
 
     candidates = crowded.select("node").distinct()
     sets = _shingles(texts.join(candidates, texts["doc_id"] == candidates["node"], "left_semi")).dropDuplicates(["doc_id"]).checkpoint()
     a_sets, b_sets = (sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"{side}_set")) for side in "ab")
 
-    links = tested = None
+    tested = None
     groups = candidates.select("node", F.col("node").alias("component"))
     for turn in range(max_rounds):
-        placed = crowded.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        chosen = [F.min(F.struct(F.xxhash64("node", F.lit(turn * pivots + i)), "node", "component")) for i in range(pivots)]
+        placed = crowded.join(groups, "node")
+        chosen = [F.min(F.struct(F.xxhash64("node", F.lit(turn * pivots + i)), "node", "component", "n_shingles")) for i in range(pivots)]
         offered = (
             placed.groupBy("bucket")
             .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.array_distinct(F.array(*chosen)).alias("offers"))
             .where("low < high")
             .select("bucket", F.explode("offers").alias("offer"))
-            .select("bucket", F.col("offer.node").alias("pivot"), F.col("offer.component").alias("pivot_component"))
+            .select("bucket", F.col("offer.node").alias("pivot"), F.col("offer.component").alias("pivot_component"), F.col("offer.n_shingles").alias("pivot_n"))
         )
+        # Sets of too different sizes cannot be similar enough.
+        sizes = [bound("n_shingles", "pivot_n") for bound in (F.least, F.greatest)]
         pairs = (
             placed.join(offered, "bucket")
-            .where("component <> pivot_component")
-            .select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b"))
+            .where((F.col("component") != F.col("pivot_component")) & (100 * sizes[0] >= percent * sizes[1]))
+            .select(
+                F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b"),
+                F.least("component", "pivot_component").alias("low"), F.greatest("component", "pivot_component").alias("high"),
+            )
             .distinct()
         )
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = pairs.checkpoint()
-        found = _similar(pairs.join(a_sets, "a").join(b_sets, "b").select("a", "b", "a_set", "b_set"), percent).checkpoint()
+        found = _similar(pairs.join(a_sets, "a").join(b_sets, "b").select("low", "high", "a_set", "b_set"), percent).checkpoint()
         if found.isEmpty():
             break
+        pairs = pairs.select("a", "b")
         tested = pairs if tested is None else tested.unionByName(pairs)
-        links = found if links is None else links.unionByName(found)
-        groups = connected_components(links).checkpoint()
+        # Only the groups that a new link ties together change.
+        merged = connected_components(found.toDF("a", "b")).select(F.col("node").alias("component"), F.col("component").alias("into"))
+        groups = groups.join(merged, "component", "left").select("node", F.coalesce("into", "component").alias("component")).checkpoint()
 
     component = F.coalesce("component", "node", "doc_id")
     return members.join(groups, "node", "left").select(
