@@ -3,8 +3,11 @@
 A signature needs only two permutations of the 32-bit numbers: the first scatters a
 document's shingles, the second, shifted by one more place for each coordinate, ranks
 them. Documents that agree on a whole band of coordinates share a bucket. Buckets are
-never expanded into all their pairs: in each round, every document is compared with a
-few members of its buckets that are not yet in its group, on the full shingle sets.
+never expanded into all their pairs: in each round, every document is paired with a
+few members of its buckets, and a bucket is left once its documents form one group.
+
+Full shingle sets are large. A short bitmap of each set first rules out pairs that cannot
+be similar enough; only the texts of the others are read again and compared in full.
 """
 
 from __future__ import annotations
@@ -14,17 +17,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faregrid.llm.components import connected_components
 from faregrid.llm.shingles import mix, shingle_sets, text_bytes, text_slices
+from faregrid.operators.broadcast import broadcast_if_small
 from faregrid.sources.tables import ensure_checkpoint_dir
 
 #: 30 bands of 4 coordinates miss a pair of similarity 0.75 once in about 90,000 times.
 BANDS, ROWS = 30, 4
-#: Members of a bucket that the others are compared with in one round.
-PIVOTS = 3
+#: Members of a bucket that the others are paired with in the first round; later rounds have few buckets left and take more.
+PIVOTS, LATER_PIVOTS = 3, 12
+#: Length of the bitmap that stands for a shingle set.
+PARITY_BITS = 1024
 
 
 def permute(x: np.ndarray) -> np.ndarray:
@@ -65,6 +71,23 @@ def band_keys(signature: np.ndarray, bands: int, rows: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def parity_bits(shingles: np.ndarray) -> np.ndarray:
+    """For each value of a shingle's lowest bits, whether an odd number of shingles has it; packed into 64-bit numbers."""
+    odd = np.bincount((shingles % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _may_be_similar(percent: int) -> Column:
+    """False only for pairs that cannot reach the similarity, judged by their set sizes and parity bits.
+
+    A shingle that only one set has changes one parity bit, so sets differ in at least as many shingles
+    as bits. With s shingles in both sets together and d that only one has, the similarity is (s - d) / (s + d).
+    """
+    a, b = F.col("a_n_shingles"), F.col("b_n_shingles")
+    changed = sum((F.bit_count(F.col("a_parity")[i].bitwiseXOR(F.col("b_parity")[i])) for i in range(PARITY_BITS // 64)), F.lit(0))
+    return (100 * F.least(a, b) >= percent * F.greatest(a, b)) & ((100 + percent) * changed <= (100 - percent) * (a + b))
+
+
 def _sketches(docs: DataFrame, bands: int, rows: int) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
@@ -72,19 +95,19 @@ def _sketches(docs: DataFrame, bands: int, rows: int) -> DataFrame:
         for whole in batches:
             for batch in text_slices(whole, "text"):
                 sets = shingle_sets(*text_bytes(batch.column("text")))
-                full = [s for s in sets if len(s)]
-                buckets = iter(band_keys(signatures(full, bands * rows), bands, rows).tolist() if full else [])
+                buckets = iter(band_keys(signatures([s for s in sets if len(s)], bands * rows), bands, rows).tolist())
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("doc_id"),
                         pa.array([len(s) for s in sets], pa.int64()),
-                        pa.array([hashlib.blake2b(s, digest_size=16).hexdigest() if len(s) else None for s in sets], pa.string()),
+                        pa.array([hashlib.blake2b(s, digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
                         pa.array([next(buckets) if len(s) else [] for s in sets], pa.list_(pa.int64())),
+                        pa.array([parity_bits(s).tolist() for s in sets], pa.list_(pa.int64())),
                     ],
-                    ["doc_id", "n_shingles", "content", "buckets"],
+                    ["doc_id", "n_shingles", "content", "buckets", "parity"],
                 )
 
-    return docs.mapInArrow(sketched, f"doc_id {id_type}, n_shingles long, content string, buckets array<long>")
+    return docs.mapInArrow(sketched, f"doc_id {id_type}, n_shingles long, content binary, buckets array<long>, parity array<long>")
 
 
 def _shingles(docs: DataFrame) -> DataFrame:
@@ -117,9 +140,17 @@ def _similar(pairs: DataFrame, percent: int) -> DataFrame:
     return pairs.mapInArrow(verified, f"low {id_type}, high {id_type}")
 
 
+def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The (low, high) of the pairs (a, b, low, high) whose texts reach the similarity."""
+    named = broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("named")).distinct())
+    sets = _shingles(texts.join(named, texts["doc_id"] == named["named"], "left_semi")).dropDuplicates(["doc_id"]).checkpoint()
+    a_sets, b_sets = (sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"{side}_set")) for side in "ab")
+    return _similar(pairs.join(a_sets, "a").join(b_sets, "b").select("low", "high", "a_set", "b_set"), percent)
+
+
 def near_duplicate_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75,
-    bands: int = BANDS, rows: int = ROWS, pivots: int = PIVOTS, max_rounds: int = 40,
+    bands: int = BANDS, rows: int = ROWS, max_rounds: int = 40,
 ) -> DataFrame:
     """Group documents that are linked by near duplicates.
 
@@ -129,8 +160,8 @@ def near_duplicate_groups(
     itself). Texts with fewer than five words have one shingle; null and blank texts have none
     and are linked with nothing. An id stands for one document, so repeated rows share a result.
 
-    Rounds end when one finds no further link. A document then has been compared with up to
-    ``rounds * pivots`` members of each of its buckets, all of them in small buckets.
+    Rounds end when one finds no further link. ``docs`` is read once in each, so pass a
+    written table rather than a costly plan.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
@@ -139,51 +170,53 @@ def near_duplicate_groups(
 
     # Equal sets are one node, named by its smallest document.
     nodes = sketches.where("content IS NOT NULL").groupBy("content").agg(F.min("doc_id").alias("node"))
-    members = sketches.select("doc_id", "n_shingles", "content", "buckets").join(nodes, "content", "left")
-    single = members.where("doc_id = node").select("node", "n_shingles", F.explode("buckets").alias("bucket")).distinct().checkpoint()
-    crowded = single.join(single.groupBy("bucket").count().where("count > 1").select("bucket"), "bucket").checkpoint()
-
-    candidates = crowded.select("node").distinct()
-    sets = _shingles(texts.join(candidates, texts["doc_id"] == candidates["node"], "left_semi")).dropDuplicates(["doc_id"]).checkpoint()
-    a_sets, b_sets = (sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"{side}_set")) for side in "ab")
+    members = sketches.join(nodes, "content", "left")
+    groups = (
+        members.where("doc_id = node").dropDuplicates(["node"])
+        .select("node", F.col("node").alias("component"), "n_shingles", "parity", "buckets").checkpoint()
+    )
+    placed = groups.select("node", "component", F.explode("buckets").alias("bucket"))
+    shared = placed.groupBy("bucket").count().where("count > 1").select("bucket")
+    placed = placed.join(shared, "bucket").checkpoint()
+    groups = groups.drop("buckets")
 
     tested = None
-    groups = candidates.select("node", F.col("node").alias("component"))
     for turn in range(max_rounds):
-        placed = crowded.join(groups, "node")
-        chosen = [F.min(F.struct(F.xxhash64("node", F.lit(turn * pivots + i)), "node", "component", "n_shingles")) for i in range(pivots)]
-        offered = (
+        chosen = [f"pivot_{i}" for i in range(LATER_PIVOTS if turn else PIVOTS)]
+        mixed = (
             placed.groupBy("bucket")
-            .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.array_distinct(F.array(*chosen)).alias("offers"))
+            .agg(
+                F.min("component").alias("low"), F.max("component").alias("high"),
+                *[F.min_by("node", F.xxhash64("node", F.lit(f"{turn} {name}"))).alias(name) for name in chosen],
+            )
             .where("low < high")
-            .select("bucket", F.explode("offers").alias("offer"))
-            .select("bucket", F.col("offer.node").alias("pivot"), F.col("offer.component").alias("pivot_component"), F.col("offer.n_shingles").alias("pivot_n"))
+            .drop("low", "high")
         )
-        # Sets of too different sizes cannot be similar enough.
-        sizes = [bound("n_shingles", "pivot_n") for bound in (F.least, F.greatest)]
-        pairs = (
-            placed.join(offered, "bucket")
-            .where((F.col("component") != F.col("pivot_component")) & (100 * sizes[0] >= percent * sizes[1]))
-            .select(
-                F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b"),
-                F.least("component", "pivot_component").alias("low"), F.greatest("component", "pivot_component").alias("high"),
-            )
-            .distinct()
+        placed = placed.join(mixed, "bucket").checkpoint()
+        met = placed.select("node", F.explode(F.array_distinct(F.array(*chosen))).alias("pivot")).where("node <> pivot")
+        pairs = met.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
+        for side in "ab":
+            pairs = pairs.join(groups.toDF(side, f"{side}_component", f"{side}_n_shingles", f"{side}_parity"), side)
+        pairs = pairs.where((F.col("a_component") != F.col("b_component")) & _may_be_similar(percent)).select(
+            "a", "b", F.least("a_component", "b_component").alias("low"), F.greatest("a_component", "b_component").alias("high"),
         )
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = pairs.checkpoint()
-        found = _similar(pairs.join(a_sets, "a").join(b_sets, "b").select("low", "high", "a_set", "b_set"), percent).checkpoint()
+        found = _verified(pairs, texts, percent).checkpoint()
         if found.isEmpty():
             break
         pairs = pairs.select("a", "b")
         tested = pairs if tested is None else tested.unionByName(pairs)
         # Only the groups that a new link ties together change.
         merged = connected_components(found.toDF("a", "b")).select(F.col("node").alias("component"), F.col("component").alias("into"))
-        groups = groups.join(merged, "component", "left").select("node", F.coalesce("into", "component").alias("component")).checkpoint()
+        merged = broadcast_if_small(merged)
+        regrouped = F.coalesce("into", "component").alias("component")
+        groups = groups.join(merged, "component", "left").select("node", regrouped, "n_shingles", "parity").checkpoint()
+        placed = placed.join(merged, "component", "left").select("node", regrouped, "bucket")
 
     component = F.coalesce("component", "node", "doc_id")
-    return members.join(groups, "node", "left").select(
+    return members.select("doc_id", "n_shingles", "node").join(groups.select("node", "component"), "node", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")
     )
 

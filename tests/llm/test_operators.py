@@ -6,6 +6,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 
 from faregrid.llm import (
@@ -64,6 +65,15 @@ def test_near_duplicates(spark, texts):
     assert got == {i: (len(s), label[i], label[i] == i) for i, s in enumerate(sets)}
 
 
+def test_parity_bits_never_exceed_the_difference():
+    rng = np.random.default_rng(5)
+    for size in (1, 40, 900, 5000):
+        a, b = (np.unique(rng.integers(0, 2 * size, size).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) for _ in range(2))
+        changed = sum(int(x).bit_count() for x in (near_dedup.parity_bits(a) ^ near_dedup.parity_bits(b)).view(np.uint64))
+        assert changed <= len(np.setxor1d(a, b))
+    assert not near_dedup.parity_bits(np.zeros(0, np.uint64)).any()
+
+
 def test_repeated_passages(spark, texts):
     got = {r.doc_id: r for r in suffix_dedup.remove_repeated_passages(_docs(spark, texts)).collect()}
     seen = set()
