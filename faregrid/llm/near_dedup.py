@@ -182,22 +182,27 @@ def near_duplicate_groups(
 
     tested = None
     for turn in range(max_rounds):
-        chosen = [f"pivot_{i}" for i in range(LATER_PIVOTS if turn else PIVOTS)]
+        count = LATER_PIVOTS if turn else PIVOTS
+        chosen = {
+            f"{what}_{i}": F.min_by(what, F.xxhash64("node", F.lit(turn), F.lit(i))) for what in ("node", "component") for i in range(count)
+        }
         mixed = (
             placed.groupBy("bucket")
             .agg(
                 F.min("component").alias("low"), F.max("component").alias("high"),
-                *[F.min_by("node", F.xxhash64("node", F.lit(f"{turn} {name}"))).alias(name) for name in chosen],
+                *[pivot.alias(name) for name, pivot in chosen.items()],
             )
             .where("low < high")
             .drop("low", "high")
         )
         placed = placed.join(mixed, "bucket").checkpoint()
-        met = placed.select("node", F.explode(F.array_distinct(F.array(*chosen))).alias("pivot")).where("node <> pivot")
+        pivots = F.array(*[F.struct(F.col(f"node_{i}").alias("pivot"), F.col(f"component_{i}").alias("group")) for i in range(count)])
+        # Members of one group need no comparison, however large the group.
+        met = placed.select("node", F.inline(F.filter(pivots, lambda p: p["group"] != F.col("component"))))
         pairs = met.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
         for side in "ab":
             pairs = pairs.join(groups.toDF(side, f"{side}_component", f"{side}_n_shingles", f"{side}_parity"), side)
-        pairs = pairs.where((F.col("a_component") != F.col("b_component")) & _may_be_similar(percent)).select(
+        pairs = pairs.where(_may_be_similar(percent)).select(
             "a", "b", F.least("a_component", "b_component").alias("low"), F.greatest("a_component", "b_component").alias("high"),
         )
         if tested is not None:
