@@ -11,70 +11,45 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from faregrid.sources.tables import ensure_checkpoint_dir
+
 # Rank error of approximate percentiles is at most 1 / accuracy of the rows.
 DEFAULT_ACCURACY = 10_000
 # Relative standard deviation of approximate distinct counts.
 DEFAULT_RSD = 0.01
 
 
-def exact_percentile(
-    df: DataFrame, col: str, p: float, value_name: str, count_name: str, accuracy: int = DEFAULT_ACCURACY
-) -> DataFrame:
+def exact_percentile(df: DataFrame, col: str, p: float, value_name: str, count_name: str) -> DataFrame:
     """One row: the linearly interpolated ``p`` quantile of the non-NULL values, and their count.
 
     With ``n`` values sorted into ``x[0..n-1]`` and ``h = p * (n - 1)``, the
     result is ``x[floor(h)] + (x[ceil(h)] - x[floor(h)]) * (h - floor(h))``.
 
-    No task ever sees all values: a quantile sketch brackets the two target
-    ranks between values ``a`` and ``b`` (a band of about ``6 n / accuracy``
-    rows), one counting pass checks the bracket, and only the distinct
-    values inside it are counted and ranked exactly. If the bracket check
-    fails, it is widened to the whole range, which stays correct.
+    The input is read once, to count each distinct value. The counts are dealt
+    out by value range; ranks are running totals within a range, on top of
+    what the ranges before it hold.
     """
-    v = F.col(col)
-    # The value column is read by four passes; keep it (one double per row)
-    # instead of recomputing the input for each pass.
-    vals = df.select(v.alias("_v")).where(F.col("_v").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return _bracketed_percentile(vals, p, value_name, count_name, accuracy)
-    finally:
-        vals.unpersist()
-
-
-def _bracketed_percentile(vals: DataFrame, p: float, value_name: str, count_name: str, accuracy: int) -> DataFrame:
-    eps = 3.0 / accuracy
-    band = F.array(F.lit(max(0.0, p - eps)), F.lit(min(1.0, p + eps)))
-    first = vals.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("_v", band, accuracy).alias("ab"),
-        F.min("_v").alias("lo"),
-        F.max("_v").alias("hi"),
-    ).first()
-    n = first["n"]
-    spark = vals.sparkSession
+    ensure_checkpoint_dir(df.sparkSession)
+    counts = (
+        df.groupBy(F.col(col).alias("_v")).agg(F.count(F.lit(1)).alias("c")).where("_v IS NOT NULL")
+        .repartitionByRange("_v").withColumn("_range", F.spark_partition_id()).checkpoint()
+    )
     schema = f"`{value_name}` double, `{count_name}` long"
-    if n == 0:
-        return spark.createDataFrame([(None, 0)], schema)
+    n = counts.agg(F.sum("c")).first()[0]
+    if n is None:
+        return df.sparkSession.createDataFrame([(None, 0)], schema)
     h = p * (n - 1)
-    k_lo, k_hi = math.floor(h), math.ceil(h)
-    a, b = first["ab"]
-    below, upto = vals.agg(
-        F.count_if(F.col("_v") < F.lit(a)).alias("below"), F.count_if(F.col("_v") <= F.lit(b)).alias("upto")
-    ).first()
-    if not (below <= k_lo and upto > k_hi):
-        a, b, below = first["lo"], first["hi"], 0
-    inside = vals.where((F.col("_v") >= F.lit(a)) & (F.col("_v") <= F.lit(b))).groupBy("_v").agg(F.count(F.lit(1)).alias("c"))
-    upto_here = F.sum("c").over(Window.orderBy("_v").rowsBetween(Window.unboundedPreceding, 0))
-    ranked = inside.withColumn("_end", upto_here + F.lit(below)).withColumn("_start", F.col("_end") - F.col("c"))
-    picks = {
-        k: ranked.where((F.col("_start") <= k) & (F.col("_end") > k)).select("_v").first()[0] for k in {k_lo, k_hi}
-    }
-    value = picks[k_lo] + (picks[k_hi] - picks[k_lo]) * (h - k_lo)
-    return spark.createDataFrame([(float(value), n)], schema)
+    # One row per range.
+    earlier = F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = counts.groupBy("_range").agg(F.sum("c").alias("_n")).select("_range", F.coalesce(earlier, F.lit(0)).alias("_before"))
+    upto_here = F.sum("c").over(Window.partitionBy("_range").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0))
+    ranked = counts.withColumn("_upto", upto_here).join(F.broadcast(offsets), "_range").withColumn("_end", F.col("_before") + F.col("_upto"))
+    # The value of rank k is the smallest one with more than k values up to it.
+    low, high = ranked.agg(*[F.min(F.when(F.col("_end") > k, F.col("_v"))) for k in (math.floor(h), math.ceil(h))]).first()
+    return df.sparkSession.createDataFrame([(float(low + (high - low) * (h - math.floor(h))), n)], schema)
 
 
 def approx_percentile(c: Column | str, p: float, accuracy: int = DEFAULT_ACCURACY) -> Column:

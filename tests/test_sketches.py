@@ -50,7 +50,7 @@ def test_distinct_routes_within_five_percent(spark, sf_mid):
         assert abs(r.approx_routes - exact[r.company]) <= 0.05 * exact[r.company]
 
 
-def test_exact_percentile_with_hot_value_and_coarse_sketch(spark):
+def test_exact_percentile_with_hot_value_in_any_partitioning(spark):
     import random
 
     from faregrid.operators.sketches import exact_percentile
@@ -63,6 +63,6 @@ def test_exact_percentile_with_hot_value_and_coarse_sketch(spark):
         h = p * (len(clean) - 1)
         lo, hi = int(h), min(int(h) + 1, len(clean) - 1)
         want = clean[lo] + (clean[hi] - clean[lo]) * (h - lo)
-        for accuracy in (20, 10_000):
-            got = exact_percentile(df, "x", p, "v", "n", accuracy=accuracy).first()
+        for parts in (1, 7):
+            got = exact_percentile(df.repartition(parts), "x", p, "v", "n").first()
             assert got.n == len(clean) and abs(got.v - want) < 1e-9
