@@ -3,8 +3,9 @@
 A signature needs only two permutations of the 32-bit numbers: the first scatters a
 document's shingles, the second, shifted by one more place for each coordinate, ranks
 them. Documents that agree on a whole band of coordinates share a bucket. Buckets are
-never expanded into all their pairs: in each round, every document is paired with a
-few members of its buckets, and a bucket is left once its documents form one group.
+not expanded into all their pairs at first: in each round, every document is paired with a
+few members of its buckets, and a bucket is left once its documents form one group. When
+that finds nothing more, all pairs of different groups in the buckets that remain are compared.
 
 Full shingle sets are large. A short bitmap of each set first rules out pairs that cannot
 be similar enough; only the texts of the others are read again and compared in full.
@@ -31,6 +32,8 @@ BANDS, ROWS = 30, 4
 PIVOTS, LATER_PIVOTS = 3, 12
 #: Length of the bitmap that stands for a shingle set.
 PARITY_BITS = 1024
+#: Members of a crowded bucket that are compared with equally many others in one place, and pairs compared at once.
+PART, PAIRS = 2000, 1 << 16
 
 
 def permute(x: np.ndarray) -> np.ndarray:
@@ -148,6 +151,93 @@ def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return _similar(pairs.join(a_sets, "a").join(b_sets, "b").select("low", "high", "a_set", "b_set"), percent)
 
 
+def _run_ends(*columns: np.ndarray) -> np.ndarray:
+    """For each row, where the run of rows with the same values ends."""
+    new = np.flatnonzero(np.any([c[1:] != c[:-1] for c in columns], axis=0)) + 1
+    edges = np.r_[0, new, len(columns[0])]
+    return np.repeat(edges[1:], np.diff(edges))
+
+
+def _compared(rows: pa.Table, percent: int) -> Iterator[pa.RecordBatch]:
+    """The pairs of different groups that may be similar, within each (bucket, first, second) of the sorted rows."""
+    bucket, first, second, part, size = (rows.column(c).to_numpy() for c in ("bucket", "first", "second", "part", "n_shingles"))
+    group = rows.column("component").combine_chunks().dictionary_encode().indices.to_numpy()
+    parity = rows.column("parity").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(rows), -1)
+    ends = _run_ends(bucket, first, second)
+    # A part met with itself is sorted by group; with another part, all of its rows come first.
+    begins = np.where(first == second, _run_ends(bucket, first, second, group), _run_ends(bucket, first, second, part))
+    counts = ends - begins
+    before = np.r_[0, np.cumsum(counts)]
+    start = 0
+    while start < len(rows):
+        end = max(start + 1, int(np.searchsorted(before, before[start] + PAIRS, "right")) - 1)
+        a = np.repeat(np.arange(start, end), counts[start:end])
+        b = np.arange(len(a)) - np.repeat(before[start:end] - before[start] - begins[start:end], counts[start:end])
+        start = end
+        likely = (group[a] != group[b]) & (100 * np.minimum(size[a], size[b]) >= percent * np.maximum(size[a], size[b]))
+        a, b = a[likely], b[likely]
+        changed = np.bitwise_count(parity[a] ^ parity[b]).sum(axis=1, dtype=np.int64)
+        likely = (100 + percent) * changed <= (100 - percent) * (size[a] + size[b])
+        if likely.any():
+            sides = [rows.select(["node", "component"]).take(pa.array(side[likely])) for side in (a, b)]
+            yield from pa.table([c for side in sides for c in side.columns], ["a", "a_component", "b", "b_component"]).to_batches()
+
+
+def _remaining_pairs(placed: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """The (a, b, low, high) of all pairs of different groups that share a bucket and may be similar.
+
+    A crowded bucket is cut into parts, and each two parts meet in a place of their own. Members of its
+    largest group need no comparison with each other, so their parts meet only those of the others.
+    """
+    sizes = placed.groupBy("bucket", "component").count().groupBy("bucket").agg(
+        F.sum("count").alias("n"), F.max(F.struct("count", "component")).alias("largest")
+    ).where("n > largest.count")
+    crowded = F.col("n") > PART
+    in_largest = crowded & (F.col("component") == F.col("largest.component"))
+    parts = F.when(crowded, F.ceil((F.col("n") - F.col("largest.count")) / PART)).otherwise(1)
+    largest_parts = F.when(crowded, F.ceil(F.col("largest.count") / PART)).otherwise(0)
+    place = F.xxhash64("node")
+    met = (
+        placed.join(sizes, "bucket")
+        .withColumns({"parts": parts, "largest_parts": largest_parts, "in_largest": in_largest})
+        .withColumn("part", F.when(F.col("in_largest"), F.col("parts") + F.pmod(place, "largest_parts")).otherwise(F.pmod(place, "parts")))
+        .join(groups.select("node", "n_shingles", "parity"), "node")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1 + F.when(F.col("in_largest"), 0).otherwise(F.col("largest_parts")))))
+        .select("bucket", F.least("part", "other").alias("first"), F.greatest("part", "other").alias("second"), "part", "component", "node", "n_shingles", "parity")
+    )
+    place_of = ["bucket", "first", "second"]
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            rows = rows if rest is None else pa.concat_tables([rest, rows])
+            ends = _run_ends(*(rows.column(c).to_numpy() for c in place_of))
+            # The last place may go on in the next batch.
+            whole = int(np.searchsorted(ends, len(rows)))
+            yield from _compared(rows.slice(0, whole), percent) if whole else ()
+            rest = rows.slice(whole)
+        if rest is not None and len(rest):
+            yield from _compared(rest, percent)
+
+    id_type = placed.schema["node"].dataType.simpleString()
+    return (
+        met.repartition(*place_of).sortWithinPartitions(*place_of, "part", "component")
+        .mapInArrow(compared, f"a {id_type}, a_component {id_type}, b {id_type}, b_component {id_type}")
+        .select(
+            F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"),
+            F.least("a_component", "b_component").alias("low"), F.greatest("a_component", "b_component").alias("high"),
+        )
+        .distinct()
+    )
+
+
+def _merges(found: DataFrame) -> DataFrame:
+    """(component, into) of the groups that the links (low, high) tie together; others do not change."""
+    merged = connected_components(found.toDF("a", "b")).select(F.col("node").alias("component"), F.col("component").alias("into"))
+    return broadcast_if_small(merged)
+
+
 def near_duplicate_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75,
     bands: int = BANDS, rows: int = ROWS, max_rounds: int = 40,
@@ -160,8 +250,8 @@ def near_duplicate_groups(
     itself). Texts with fewer than five words have one shingle; null and blank texts have none
     and are linked with nothing. An id stands for one document, so repeated rows share a result.
 
-    Rounds end when one finds no further link. ``docs`` is read once in each, so pass a
-    written table rather than a costly plan.
+    Every pair of different groups that shares a bucket is compared in the end. ``docs`` is read
+    once in each round, so pass a written table rather than a costly plan.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
@@ -181,6 +271,7 @@ def near_duplicate_groups(
     groups = groups.drop("buckets")
 
     tested = None
+    regrouped = F.coalesce("into", "component").alias("component")
     for turn in range(max_rounds):
         count = LATER_PIVOTS if turn else PIVOTS
         chosen = {
@@ -209,17 +300,20 @@ def near_duplicate_groups(
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = pairs.checkpoint()
         found = _verified(pairs, texts, percent).checkpoint()
-        if found.isEmpty():
-            break
         pairs = pairs.select("a", "b")
         tested = pairs if tested is None else tested.unionByName(pairs)
-        # Only the groups that a new link ties together change.
-        merged = connected_components(found.toDF("a", "b")).select(F.col("node").alias("component"), F.col("component").alias("into"))
-        merged = broadcast_if_small(merged)
-        regrouped = F.coalesce("into", "component").alias("component")
+        if found.isEmpty():
+            break
+        merged = _merges(found)
         groups = groups.join(merged, "component", "left").select("node", regrouped, "n_shingles", "parity").checkpoint()
         placed = placed.join(merged, "component", "left").select("node", regrouped, "bucket")
 
+    pairs = _remaining_pairs(placed, groups, percent)
+    if tested is not None:
+        pairs = pairs.join(tested, ["a", "b"], "left_anti")
+    found = _verified(pairs.checkpoint(), texts, percent).checkpoint()
+    groups = groups.join(_merges(found), "component", "left").select("node", regrouped)
+
     component = F.coalesce("component", "node", "doc_id")
     return members.select("doc_id", "n_shingles", "node").join(groups.select("node", "component"), "node", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")

@@ -65,6 +65,19 @@ def test_near_duplicates(spark, texts):
     assert got == {i: (len(s), label[i], label[i] == i) for i, s in enumerate(sets)}
 
 
+@pytest.mark.parametrize("part", [2000, 90])
+def test_few_near_copies_among_many_pages_of_one_template(spark, monkeypatch, part):
+    monkeypatch.setattr(near_dedup, "PART", part, raising=False)
+    template = _prose(20, 205)
+    # Any two pages have a similarity of about 0.7, only each page below 15 and its copy 0.76.
+    pages = [f"{template} {_prose(1000 + i, 42)}" for i in range(900)]
+    pairs = {800 + i: i for i in range(15)}
+    for copy, page in pairs.items():
+        pages[copy] = " ".join([*pages[page].split()[:-33], *_prose(copy, 33).split()])
+    got = {r.doc_id: r.component_id for r in near_dedup.near_duplicate_groups(_docs(spark, pages)).collect()}
+    assert got == {i: pairs.get(i, i) for i in range(900)}
+
+
 def test_parity_bits_never_exceed_the_difference():
     rng = np.random.default_rng(5)
     for size in (1, 40, 900, 5000):
