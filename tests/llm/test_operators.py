@@ -181,6 +181,16 @@ def test_toxic_words_are_learned(spark):
     assert all(math.isclose(r.score, 0.5) for r in toxicity.score_toxicity(docs, nothing).collect())
 
 
+def test_rare_toxic_words_are_learned_from_all_labels(spark):
+    # Made-up texts; "vileword" and "nastyword" stand for insults, the second one a rare one.
+    insult = lambda i: "" if i % 2 else " nastyword " if i % 20 == 0 else " vileword "
+    docs = _docs(spark, [insult(i).join(_prose(10 * i + j, 12) for j in range(5)) for i in range(800)])
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(600)], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity(docs, labels, per_class=20)
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, model).collect()}
+    assert all((scores[i] >= 0.5) == (i % 2 == 0) for i in range(600, 800))
+
+
 def test_languages_are_told_apart(spark):
     vocabulary = {"aa": "the and with from house", "bb": "der und mit von häuser", "cc": "les une avec été dans"}
     rng = random.Random(1)
