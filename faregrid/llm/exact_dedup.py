@@ -9,12 +9,17 @@ those is frequent enough to overload a task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faregrid.sources.tables import ensure_checkpoint_dir
 
 
+def text_digest(text: Column) -> Column:
+    """SHA-256 of the text in UTF-8; a null text counts as empty."""
+    return F.sha2(F.coalesce(text, F.lit("")).cast("binary"), 256)
+
+
 def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", support: float = 0.001) -> DataFrame:
     """Decide for every row of ``docs`` whether it stays.
 
@@ -27,7 +32,7 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     ensure_checkpoint_dir(docs.sparkSession)
     rows = docs.select(
         F.col(id_col).alias("doc_id"),
-        F.sha2(F.coalesce(F.col(text_col), F.lit("")).cast("binary"), 256).alias("text_sha256"),
+        text_digest(F.col(text_col)).alias("text_sha256"),
     ).checkpoint()
 
     group = [F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")]
@@ -49,7 +54,11 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", support: float = 0.001) -> DataFrame:
-    """The rows of ``docs``, all columns, without those that ``duplicate_groups`` drops."""
+    """The rows of ``docs``, all columns, without those that ``duplicate_groups`` drops.
+
+    Other texts with the id of a dropped row, or without an id like it, stay.
+    """
     groups = duplicate_groups(docs, id_col, text_col, support)
-    dropped = groups.where("NOT kept").select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, docs[id_col].eqNullSafe(dropped["_dropped"]), "left_anti")
+    dropped = groups.where("NOT kept").select(F.col("doc_id").alias("_dropped"), F.col("text_sha256").alias("_digest")).distinct()
+    same_row = docs[id_col].eqNullSafe(dropped["_dropped"]) & (text_digest(docs[text_col]) == dropped["_digest"])
+    return docs.join(dropped, same_row, "left_anti")

@@ -48,6 +48,12 @@ def test_exact_duplicates(spark, texts):
     assert left.columns == docs.columns and left.count() == len({t or "" for t in texts})
 
 
+def test_only_copies_go_when_ids_are_missing_or_shared(spark):
+    rows = [(None, "a"), (5, "a"), (None, "b"), (7, "c"), (7, "d"), (9, "d")]
+    left = exact_dedup.drop_exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {tuple(r) for r in left.collect()} == {(5, "a"), (None, "b"), (7, "c"), (9, "d")}
+
+
 def _shingles(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate({c: c + 32 for c in range(65, 91)}))
     return {tuple(words[i : i + 5]) for i in range(len(words) - 4)} or ({tuple(words)} if words else set())
