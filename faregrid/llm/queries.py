@@ -12,11 +12,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faregrid.llm import bpe, exact_dedup, language_id, license_scan, line_quality, mixing, near_dedup, suffix_dedup, toxicity, url_blocking
+from faregrid.llm import (
+    bpe, byte_bpe, exact_dedup, fill_middle, language_id, license_scan, line_quality, mixing, near_dedup, suffix_dedup, toxicity, url_blocking,
+)
 
 #: Source weights, dealt to the sources in code-point order.
 SOURCE_WEIGHTS = [5, 2, 1]
 
+#: How the byte-level ranks split a text before encoding.
+BYTE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 #: Host, path and action of the site rules.
 SITE_RULES = [
     ("org", "/", "allow"),
@@ -73,6 +78,30 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def byte_ranks(folder: str | None = None) -> bytes:
+    """The byte-level rank file in ``folder``, by default the folder named by TOKENIZER_DIR."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as file:
+        return file.read()
+
+
+def byte_token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count and digests of the byte-level token ids and of the decoded bytes, for every document."""
+    encoded = byte_bpe.encode_documents(read(spark, folder, "documents"), byte_ranks(), BYTE_PATTERN)
+    decimal = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(decimal, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
+
+
+def middle_filling(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is rearranged for filling in the middle, with digests of the result and of the text restored from it."""
+    rearranged = fill_middle.fill_in_middle(read(spark, folder, "documents"))
+    return rearranged.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near_dedup.near_duplicate_groups(read(spark, folder, "documents"))
