@@ -10,7 +10,6 @@ are matched again. The pieces are then encoded by merge ranks. Decoding joins th
 from __future__ import annotations
 
 import base64
-import heapq
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -29,6 +28,8 @@ CHUNK, OVERLAP = 1 << 16, 1 << 8
 LOOKAHEAD = 3
 #: Pieces that a worker process remembers.
 REMEMBERED = 400_000
+#: No token has this rank.
+NEVER = np.int64(1 << 40)
 
 
 class ByteBpe:
@@ -38,54 +39,64 @@ class ByteBpe:
         pairs = [line.split() for line in ranks.splitlines() if line]
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
-        self.longest = max(map(len, self.ranks))
+        self.bytes = np.array([self.ranks.get(bytes([b]), 0) for b in range(256)], np.int64)
+        halves = [
+            (self.ranks[token[:i]] << 32 | self.ranks[token[i:]], rank)
+            for token, rank in self.ranks.items() for i in range(1, len(token)) if token[:i] in self.ranks and token[i:] in self.ranks
+        ]
+        self.pairs, self.joined = np.array(sorted(halves) or [(-1, 0)], np.int64).T.copy()
         self.pattern = regex.compile(pattern)
         self.known: dict[str, bytes] = {}
 
-    def merge(self, piece: bytes) -> list[int]:
-        """Join neighbours while their union is a token: lowest rank first, leftmost among equals."""
-        n = len(piece)
-        after, before = list(range(1, n + 2)), list(range(-1, n))
-        queue: list[tuple[int, int, int]] = []
-
-        def offer(start: int) -> None:
-            if start >= 0 and after[start] < n:
-                end = after[after[start]]
-                if end - start <= self.longest and (rank := self.ranks.get(piece[start:end])) is not None:
-                    heapq.heappush(queue, (rank, start, end))
-
-        for start in range(n - 1):
-            offer(start)
-        while queue:
-            _, start, end = heapq.heappop(queue)
-            middle = after[start]
-            # Earlier merges may have taken one of the two sides.
-            if middle >= end or after[middle] != end:
-                continue
-            after[start], after[middle] = end, n + 1
-            if end < n:
-                before[end] = start
-            offer(start)
-            offer(before[start])
-        ids, start = [], 0
-        while start < n:
-            ids.append(self.ranks[piece[start : after[start]]])
-            start = after[start]
-        return ids
-
-    def encode(self, pieces: list[str]) -> bytes:
-        """Token ids of the pieces, one after another, as little-endian unsigned 32-bit integers."""
-        known = self.known
-        try:
-            return b"".join(map(known.__getitem__, pieces))
-        except KeyError:
-            if len(known) > REMEMBERED:
-                known.clear()
-        for piece in set(pieces).difference(known):
-            raw = piece.encode("utf-8")
-            rank = self.ranks.get(raw)
-            known[piece] = np.array(self.merge(raw) if rank is None else [rank], "<u4").tobytes()
-        return b"".join(map(known.__getitem__, pieces))
+    def rank(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """The token that each pair of tokens joins to, NEVER if there is none."""
+        key = a << 32 | b
+        at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == key, self.joined[at], NEVER)
+
+    def merge(self, pieces: list[bytes]) -> list[bytes]:
+        """Merge many pieces side by side: in each, the pairs of the lowest rank that it holds, then the next.
+
+        Joining a pair never makes room for a lower rank, because such a token would have been joined before.
+        """
+        tokens = self.bytes[np.frombuffer(b"".join(pieces), np.uint8)]
+        owner = np.repeat(np.arange(len(pieces)), list(map(len, pieces)))
+        settled = []
+        while len(tokens):
+            rank = np.full(len(tokens), NEVER)
+            rank[:-1] = np.where(owner[1:] == owner[:-1], self.rank(tokens[:-1], tokens[1:]), NEVER)
+            starts = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])
+            lowest = np.repeat(np.minimum.reduceat(rank, starts), np.diff(np.r_[starts, len(tokens)]))
+            settled.append((owner[lowest == NEVER], tokens[lowest == NEVER]))
+            at = np.flatnonzero((rank == lowest) & (rank < NEVER))
+            # Of overlapping pairs (a token several times in a row), every second one is joined.
+            first = np.maximum.accumulate(np.where(np.r_[True, np.diff(at) > 1], at, 0)) if len(at) else at
+            at = at[(at - first) % 2 == 0]
+            tokens[at] = rank[at]
+            left = lowest < NEVER
+            left[at + 1] = False
+            tokens, owner = tokens[left], owner[left]
+        owner, tokens = (np.concatenate(column) for column in zip(*settled))
+        raw = tokens[np.argsort(owner, kind="stable")].astype("<u4").tobytes()
+        ends = np.cumsum(4 * np.bincount(owner, minlength=len(pieces))).tolist()
+        return [raw[start:end] for start, end in zip([0, *ends], ends)]
+
+    def learn(self, pieces: set[str]) -> None:
+        """Encode pieces that are not known yet."""
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        new = list(pieces.difference(self.known))
+        raw = [piece.encode("utf-8") for piece in new]
+        ranks = list(map(self.ranks.get, raw))
+        self.known.update((piece, rank.to_bytes(4, "little")) for piece, rank in zip(new, ranks) if rank is not None)
+        unmerged = [i for i, rank in enumerate(ranks) if rank is None]
+        if unmerged:
+            self.known.update(zip([new[i] for i in unmerged], self.merge([raw[i] for i in unmerged])))
+
+    def encode(self, texts: list[list[str]]) -> list[np.ndarray]:
+        """Token ids of texts that are given as their pieces."""
+        self.learn(set().union(*texts))
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), "<u4") for pieces in texts]
 
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids.tolist()))
@@ -123,9 +134,9 @@ def load(ranks: bytes, pattern: str) -> ByteBpe:
 
 def _encoded(bpe: ByteBpe, texts: list[list[str]]) -> list[pa.Array]:
     """The columns ids and decoded for texts given as pre-tokens."""
-    ids = [np.frombuffer(bpe.encode(pieces), "<u4").astype(np.int32) for pieces in texts]
+    ids = bpe.encode(texts)
     offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-    return [pa.ListArray.from_arrays(offsets, np.concatenate(ids)), pa.array(map(bpe.decode, ids), pa.binary())]
+    return [pa.ListArray.from_arrays(offsets, np.concatenate(ids).astype(np.int32)), pa.array(map(bpe.decode, ids), pa.binary())]
 
 
 def encode_documents(
@@ -160,7 +171,7 @@ def encode_documents(
         chunks = chunks.sort_values("number")
         text = "".join([*chunks["text"].str.slice(0, chunk)])
         pieces = bpe.stitch(text, [np.frombuffer(b, "<u4").astype(np.int64) for b in chunks["borders"]], chunk)
-        ids = np.frombuffer(bpe.encode(pieces), "<u4")
+        (ids,) = bpe.encode([pieces])
         return pd.DataFrame({"digest": chunks["digest"].iloc[:1].to_numpy(), "ids": [ids.astype(np.int32)], "decoded": [bpe.decode(ids)]})
 
     keyed = rows.where(long).withColumn("digest", F.sha2("text", 256))

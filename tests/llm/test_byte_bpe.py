@@ -50,6 +50,6 @@ def test_no_rows_and_missing_ids(spark):
 def test_a_long_run_is_merged_in_order(library):
     bpe = ByteBpe(byte_ranks(), BYTE_PATTERN)
     rng = random.Random(9)
-    for n in (1, 2, 3, 50, 20_000):
-        piece = "".join(rng.choice("aetion") for _ in range(n)).encode()
-        assert (bpe.merge(piece) if piece not in bpe.ranks else [bpe.ranks[piece]]) == library.encode_ordinary(piece.decode())
+    pieces = ["".join(rng.choice("aetion") for _ in range(n)) for n in (1, 2, 3, 50, 20_000)] + ["a" * n for n in range(1, 40)]
+    for piece, ids in zip(pieces, bpe.encode([[piece] for piece in pieces])):
+        assert ids.tolist() == library.encode_ordinary(piece)
