@@ -15,15 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faregrid import streaming
-from faregrid.landing import LandingFolder
+from faregrid.landing import LandingFolder, MonthlyFolder
 from faregrid.operators.enrich import in_city
 from faregrid.operators.staging import rejected_trips as _rejected_rows
 from faregrid.operators.staging import stg_trips, stg_trips_with_times, stg_zones
 from faregrid.operators.zones import unmatched_zone_trips as _unmatched
-from faregrid.plans import analyses, landings, audits, learning, marts, refresh, reporting
+from faregrid.plans import analyses, audits, checked, landings, learning, marts, refresh, reporting
 from faregrid.plans.fact import fct_trips, joined_trips
 from faregrid.plans.quality_suite import run_declared_checks
 from faregrid.sources.landing import pending_months as _pending
+from faregrid.sources.releases import Releases
 from faregrid.sources.tables import TableStore, ensure_checkpoint_dir, warehouse_for
 
 
@@ -176,7 +177,29 @@ def conform_legacy_trips(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def load_raw_trips(spark: SparkSession, source_dir: str) -> DataFrame:
-    return refresh.load_raw_trips(spark, _landing(source_dir), _store(spark, source_dir, "load_raw_trips"))
+    """Reload the raw tables, report the rows of each file, and return the trip table."""
+    landing, store = _landing(source_dir), _store(spark, source_dir, "load_raw_trips")
+    refresh.load_raw_zones(spark, landing, store)
+    trips = refresh.load_raw_trips(spark, landing, store)
+    refresh.report_loaded_files(landing, store)
+    return trips
+
+
+def load_monthly_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Reload the raw tables from a folder of published monthly files; trip rows with the file each came from."""
+    return refresh.load_monthly_files(spark, MonthlyFolder(folder), _store(spark, folder, "load_monthly_files"))
+
+
+def checked_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the models only if all checks pass; the published monthly summary."""
+    releases = Releases(spark, _store(spark, source_dir, "checked_refresh").root)
+    checked.checked_refresh(spark, _landing(source_dir), releases)
+    return releases.current().read("marts", "monthly_summary")
+
+
+def publish_models(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the staging views and marts in the catalog; the rows that another session reads by name."""
+    return refresh.publish_models(spark, _landing(source_dir), _store(spark, source_dir, "publish_models"))
 
 
 def load_raw_zones(spark: SparkSession, source_dir: str) -> DataFrame:

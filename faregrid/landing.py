@@ -1,14 +1,22 @@
-"""Layout of a landing folder: where the trip files, zone lookup and listing are."""
+"""Layouts of a landing folder: where the trip files, zone lookup and listing are.
+
+``LandingFolder`` knows the folder by tables of trips in the current and the older layout.
+``MonthlyFolder`` takes the feed as it is published: one trip file a month and the zone
+lookup, under their own names, each trip file in whatever layout it was written.
+"""
 
 from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from faregrid.schemas import RAW_TRIPS
-from faregrid.sources.files import conform_schema, read_legacy_trips, read_trips, read_zones
+from faregrid.schemas import FILED_TRIPS, RAW_TRIPS, TRIP_FILES, ZONE_FILE_NAME
+from faregrid.sources.files import SOURCE_FILE, conform_schema, read_legacy_trips, read_trips, read_zones, source_file
 
 
 def _stream_files(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None) -> DataFrame:
@@ -62,6 +70,17 @@ class LandingFolder:
             out = out.unionByName(p)
         return out
 
+    def loadable_trips(self, spark: SparkSession) -> DataFrame | None:
+        """The rows of all trip files that exist, with the file each came from; None without any."""
+        found = []
+        for path in (*self.trip_files, *self.legacy_trip_files):
+            try:
+                scan = spark.read.parquet(path) if path in self.legacy_trip_files else read_trips(spark, path)
+            except AnalysisException:
+                continue
+            found.append(conform_schema(scan.withColumn("source_file", source_file()), FILED_TRIPS))
+        return reduce(DataFrame.unionByName, found) if found else None
+
     def current_trips(self, spark: SparkSession) -> DataFrame:
         return read_trips(spark, list(self.trip_files))
 
@@ -89,3 +108,51 @@ class LandingFolder:
         for p in parts[1:]:
             out = out.unionByName(p)
         return out
+
+
+@dataclass(frozen=True)
+class MonthlyFolder:
+    """A folder of monthly trip files and the zone lookup under the names they are published with.
+
+    Every ``fhvhv_tripdata_*.parquet`` belongs to the feed, and nothing else does: case, spaces and
+    suffixes count, so an unfinished ``.part`` copy is left out. A trip file may also be a folder of part files.
+    """
+
+    folder: str
+
+    @property
+    def zone_file(self) -> str:
+        return f"{self.folder.rstrip('/')}/{ZONE_FILE_NAME}"
+
+    def trip_files(self, spark: SparkSession) -> list[str]:
+        """Names of the trip files in the folder, found by Spark, so any storage that it reads will do."""
+        try:
+            listing = spark.read.format("binaryFile").load(f"{self.folder.rstrip('/')}/{TRIP_FILES}").select("path")
+        except AnalysisException:
+            return []
+        names = listing.select(F.regexp_extract("path", SOURCE_FILE, 1).alias("name")).distinct()
+        return sorted(row["name"] for row in names.collect())
+
+    def loadable_trips(self, spark: SparkSession) -> DataFrame | None:
+        """The rows of all trip files in the declared schema, with the file each came from; None without any.
+
+        Each file's footer tells its layout. Files of one layout are read in one scan, so the plan grows with the
+        number of layouts, not of files.
+        """
+        layouts: dict[str, list[str]] = {}
+        for name in self.trip_files(spark):
+            path = f"{self.folder.rstrip('/')}/{name}"
+            layouts.setdefault(spark.read.parquet(path).schema.json(), []).append(path)
+        if not layouts:
+            return None
+        scans = [spark.read.schema(spark.read.parquet(paths[0]).schema).parquet(*paths) for paths in layouts.values()]
+        return reduce(DataFrame.unionByName, [conform_schema(scan.withColumn("source_file", source_file()), FILED_TRIPS) for scan in scans])
+
+    def raw_zones(self, spark: SparkSession) -> DataFrame:
+        return read_zones(spark, self.zone_file)
+
+
+def landing_at(spark: SparkSession, folder: str) -> LandingFolder | MonthlyFolder:
+    """The folder as a feed of monthly files if it holds any, else as tables of trips."""
+    monthly = MonthlyFolder(folder)
+    return monthly if monthly.trip_files(spark) else LandingFolder.at(folder)

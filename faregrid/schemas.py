@@ -38,6 +38,9 @@ RAW_TRIPS = T.StructType(
     ]
 )
 
+# A trip row with the name of the file that brought it.
+FILED_TRIPS = T.StructType([T.StructField("source_file", T.StringType()), *RAW_TRIPS.fields])
+
 RAW_TRIP_COLUMNS = [f.name for f in RAW_TRIPS.fields]
 
 # The four time columns of a trip record.
@@ -84,6 +87,7 @@ UNKNOWN_BOROUGH = "Unknown"
 ROUTE_MIN_TRIPS = 10
 ROUTE_MIN_MILES = 0.7
 
-# Name of a landed monthly trip file and of the zone lookup file.
+# Names of the published trip files, of one month's and of the zone lookup file.
+TRIP_FILES = "fhvhv_tripdata_*.parquet"
 TRIP_FILE_PATTERN = "fhvhv_tripdata_{year:04d}-{month:02d}.parquet"
 ZONE_FILE_NAME = "taxi_zone_lookup.csv"

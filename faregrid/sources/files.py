@@ -21,6 +21,15 @@ from faregrid.schemas import RAW_TRIPS, RAW_ZONES, TIME_COLUMNS
 
 # Text that older files use for a missing time.
 MISSING_TIME_TEXT = "NaT"
+# The last part of a path that names a Parquet file, or a folder of part files.
+SOURCE_FILE = r"([^/]+\.parquet)(?:/[^/]*)?$"
+
+
+def source_file() -> Column:
+    """Name of the file that a scanned row came from; for a folder of part files, the folder's name."""
+    name = F.regexp_extract("_metadata.file_path", SOURCE_FILE, 1)
+    # The path is written as in a URL, where a plus sign stands for itself.
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
 
 def _as_list(paths: str | Sequence[str]) -> list[str]:

@@ -67,8 +67,9 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        # Rows written by the last replace of each table.
+        # Rows and schema written by the last replace of each table.
         self.rows_written: dict[str, int] = {}
+        self.schemas: dict[str, T.StructType] = {}
 
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
@@ -100,13 +101,14 @@ class TableStore:
         it is counted from the written files' Parquet footers, so no data is
         read again.
         """
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(layer, name))
         # With its schema given, a table without rows (and so without part files) can be read too.
         table = self.spark.read.schema(df.schema).parquet(self.path(layer, name))
         self.rows_written[f"{layer}.{name}"] = table.count()
+        self.schemas[f"{layer}.{name}"] = df.schema
         return table
 
     def publish(self, layer: str, name: str) -> str:
@@ -120,13 +122,9 @@ class TableStore:
             if self.spark.catalog.getTable(f"{layer}.{name}").tableType != "EXTERNAL":
                 raise ValueError(f"{layer}.{name} exists and owns its data; publishing would delete it")
             self.spark.sql(f"DROP TABLE {qualified}")
-        self.spark.catalog.createTable(f"{layer}.{name}", path=self.path(layer, name), source="parquet")
+        # A partitioned table without rows has no file that would tell its schema.
+        schema = None if self.exists(layer, name) else self.schemas.get(f"{layer}.{name}")
+        self.spark.catalog.createTable(f"{layer}.{name}", path=self.path(layer, name), source="parquet", schema=schema)
         if any(column.isPartition for column in self.spark.catalog.listColumns(f"{layer}.{name}")):
             self.spark.catalog.recoverPartitions(f"{layer}.{name}")
         return f"{layer}.{name}"
-
-
-def publish_view(df: DataFrame, name: str) -> str:
-    """Publish a lazily computed model (staging) as a session view."""
-    df.createOrReplaceTempView(name)
-    return name

@@ -6,7 +6,7 @@ import pytest
 
 from pyspark.sql import types as T
 
-from faregrid.sources.tables import TableStore, publish_view
+from faregrid.sources.tables import TableStore
 
 SCHEMA = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.StringType())])
 
@@ -27,12 +27,6 @@ def test_ensure_replace_and_publish(spark):
     assert spark.table(name).count() == 1
 
 
-def test_publish_view(spark):
-    df = spark.createDataFrame([(1, "a")], SCHEMA)
-    publish_view(df, "kv_view")
-    assert spark.sql("SELECT count(*) AS n FROM kv_view").first().n == 1
-
-
 def test_published_partitioned_table_has_its_rows(spark):
     store = TableStore(spark, tempfile.mkdtemp(prefix="run-publish-"))
     rows = spark.createDataFrame([(1, "2023-01"), (2, "2023-02")], "n int, month string")
@@ -42,6 +36,8 @@ def test_published_partitioned_table_has_its_rows(spark):
         assert spark.table("lake.by_month").count() == 2
     empty = store.replace_table(rows.limit(0), "lake", "nothing", partition_by=["month"])
     assert empty.count() == 0 and empty.columns == ["n", "month"]
+    store.publish("lake", "nothing")
+    assert spark.table("lake.nothing").count() == 0
 
 
 def test_publish_leaves_tables_with_their_own_data(spark):
