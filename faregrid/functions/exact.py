@@ -64,6 +64,14 @@ def exact_quotient(total: Column, n: Column) -> Column:
     return total.cast("decimal(24,6)") / F.nullif(n, F.lit(0)).cast("decimal(13,0)")
 
 
+def exact_percent(part: Column, whole: Column) -> Column:
+    """An exact total as a percent of another, rounded to 2 places; NULL when the whole is 0 or NULL.
+
+    Both stay decimals until the result is rounded, so that 1.15 of 8.00 (14.375 %) gives 14.38.
+    """
+    return round2(part.cast("decimal(20,6)") * 100 / F.nullif(whole.cast("decimal(20,6)"), F.lit(0)))
+
+
 def exact_sum(c: Column | str) -> Column:
     """Aggregate: exact sum of the non-NULL values, rounded to 2 places; NULL if none."""
     return round2(exact_total(c))

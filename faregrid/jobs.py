@@ -20,7 +20,7 @@ from faregrid.operators.enrich import in_city
 from faregrid.operators.staging import rejected_trips as _rejected_rows
 from faregrid.operators.staging import stg_trips, stg_trips_with_times, stg_zones
 from faregrid.operators.zones import unmatched_zone_trips as _unmatched
-from faregrid.plans import analyses, audits, checked, landings, learning, marts, refresh, reporting
+from faregrid.plans import analyses, audits, checked, landings, learning, marts, refresh, reporting, republished
 from faregrid.plans.fact import fct_trips, joined_trips
 from faregrid.plans.quality_suite import run_declared_checks
 from faregrid.sources.landing import pending_months as _pending
@@ -412,6 +412,12 @@ def shared_match_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     return analyses.shared_match_rate(_fact_with(spark, source_dir, "shared_match_flag"))
 
 
+def apply_republished_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The monthly summary after every monthly file's newest landing, corrected files included."""
+    filed, zones = spark.read.parquet(f"{source_dir}/filed_trips.parquet"), _landing(source_dir).raw_zones(spark)
+    return republished.apply_landings(filed, zones, _store(spark, source_dir, "apply_republished_files"))
+
+
 def late_arrival_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many trips of each pickup month arrive in later files."""
     return landings.late_arrival_profile(spark.read.parquet(f"{source_dir}/filed_trips.parquet"))

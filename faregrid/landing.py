@@ -93,6 +93,10 @@ class LandingFolder:
     def listing(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.listing_file)
 
+    def stream_listing(self, spark: SparkSession, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
+        """The columns of ``schema`` of the landing listing, as a stream of its files."""
+        return _stream_files(spark, self.listing_file, schema, max_files_per_trigger)
+
     def stream_trips(self, spark: SparkSession, include_legacy: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
         """Trip rows of both layouts as one stream of files in the raw schema.
 

@@ -61,8 +61,8 @@ def total_fare() -> Column:
     return F.round(s, 2)
 
 
-def stg_trips(raw: DataFrame) -> DataFrame:
-    """Staged trips (18 columns) from the raw trip table; repeats are kept."""
+def stg_trips(raw: DataFrame, *extra: str) -> DataFrame:
+    """Staged trips (18 columns) from the raw trip table; repeats are kept. ``extra`` names columns to carry along."""
     return valid_trips(raw).select(
         company_of().alias("company"),
         F.col("pulocationid").alias("pickup_zone_id"),
@@ -82,6 +82,7 @@ def stg_trips(raw: DataFrame) -> DataFrame:
         total_fare().alias("total_fare"),
         "shared_request_flag",
         "wav_request_flag",
+        *extra,
     )
 
 

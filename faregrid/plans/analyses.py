@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from faregrid.functions.exact import exact_mean, exact_quotient, exact_sum, exact_total, pct, round2
+from faregrid.functions.exact import exact_mean, exact_percent, exact_quotient, exact_sum, exact_total, pct, round2
 from faregrid.functions.formatting import format_count, format_money, format_percent, format_price, hour_label
 from faregrid.operators.aggregates import mean_of_ratios, share_within
 from faregrid.operators.broadcast import broadcast_if_small
@@ -103,9 +103,7 @@ def company_market_position(fct: DataFrame) -> DataFrame:
     return g.select(
         "company",
         pct(F.col("_rows"), F.sum("_rows").over(whole)).alias("trip_share_pct"),
-        round2(F.col("_platform").cast("double") / F.nullif(F.col("_fare_sum").cast("double"), F.lit(0.0)) * 100.0).alias(
-            "platform_margin_pct"
-        ),
+        exact_percent(F.col("_platform"), F.col("_fare_sum")).alias("platform_margin_pct"),
         round2((mean - cheapest) / F.nullif(cheapest, F.lit(0.0)) * 100.0).alias("fare_premium_pct"),
     )
 
@@ -429,9 +427,7 @@ def airport_trip_share(fct: DataFrame, zones: DataFrame) -> DataFrame:
         "airport_trips",
         pct(F.col("airport_trips"), F.col("trips")).alias("airport_trip_pct"),
         round2(F.col("_airport_fare")).alias("airport_revenue"),
-        round2(F.col("_airport_fare").cast("double") / F.nullif(F.col("_fare").cast("double"), F.lit(0.0)) * 100.0).alias(
-            "airport_revenue_pct"
-        ),
+        exact_percent(F.col("_airport_fare"), F.col("_fare")).alias("airport_revenue_pct"),
     )
 
 

@@ -8,6 +8,6 @@ SELECT CAST(date_trunc('month', trip_date) AS DATE) AS month, company, pickup_bo
        CAST(SIGN(SUM(CAST(ROUND(CAST(CAST(tip_percentage AS VARCHAR) AS DECIMAL(28,8)) * 100000000) AS HUGEINT))) * ((2 * ABS(SUM(CAST(ROUND(CAST(CAST(tip_percentage AS VARCHAR) AS DECIMAL(28,8)) * 100000000) AS HUGEINT))) * 100 + NULLIF(COUNT(tip_percentage), 0) * 100000000) // (2 * NULLIF(COUNT(tip_percentage), 0) * 100000000)) AS DOUBLE) / 100.0 AS avg_tip_pct,
        CAST(ROUND(CAST(CAST(CAST(SUM(CAST(CAST(driver_pay AS VARCHAR) AS DECIMAL(28,8))) AS DOUBLE) AS VARCHAR) AS DECIMAL(38,18)), 2) AS DOUBLE) AS total_driver_pay,
        CAST(SIGN(SUM(CAST(ROUND(CAST(CAST(driver_pay AS VARCHAR) AS DECIMAL(28,8)) * 100000000) AS HUGEINT))) * ((2 * ABS(SUM(CAST(ROUND(CAST(CAST(driver_pay AS VARCHAR) AS DECIMAL(28,8)) * 100000000) AS HUGEINT))) * 100 + NULLIF(COUNT(driver_pay), 0) * 100000000) // (2 * NULLIF(COUNT(driver_pay), 0) * 100000000)) AS DOUBLE) / 100.0 AS avg_driver_pay,
-       CAST(ROUND(CAST(CAST(CAST(SUM(CAST(CAST(driver_pay AS VARCHAR) AS DECIMAL(28,8))) AS DOUBLE) / NULLIF(CAST(SUM(CAST(CAST(total_fare AS VARCHAR) AS DECIMAL(28,8))) AS DOUBLE), 0) * 100.0::DOUBLE AS VARCHAR) AS DECIMAL(38,18)), 2) AS DOUBLE) AS driver_pay_pct
+       CAST(SIGN(SUM(CAST(ROUND(CAST(CAST(driver_pay AS VARCHAR) AS DECIMAL(28,8)) * 100000000) AS HUGEINT))) * SIGN(SUM(CAST(ROUND(CAST(CAST(total_fare AS VARCHAR) AS DECIMAL(28,8)) * 100000000) AS HUGEINT))) * ((20000 * ABS(SUM(CAST(ROUND(CAST(CAST(driver_pay AS VARCHAR) AS DECIMAL(28,8)) * 100000000) AS HUGEINT))) + ABS(SUM(CAST(ROUND(CAST(CAST(total_fare AS VARCHAR) AS DECIMAL(28,8)) * 100000000) AS HUGEINT)))) // (2 * NULLIF(ABS(SUM(CAST(ROUND(CAST(CAST(total_fare AS VARCHAR) AS DECIMAL(28,8)) * 100000000) AS HUGEINT))), 0))) AS DOUBLE) / 100.0 AS driver_pay_pct
 FROM fct_trips
 GROUP BY 1, 2, 3, 4

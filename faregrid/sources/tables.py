@@ -111,6 +111,11 @@ class TableStore:
         self.schemas[f"{layer}.{name}"] = df.schema
         return table
 
+    def replace_partitions(self, df: DataFrame, layer: str, name: str, by: str) -> None:
+        """Replace the parts of the table whose value of ``by`` occurs in ``df``; the others stay."""
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(by).parquet(self.path(layer, name))
+
     def publish(self, layer: str, name: str) -> str:
         """Register the table in the catalog as ``<layer>.<name>`` for SQL users.
 

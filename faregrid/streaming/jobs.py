@@ -43,23 +43,40 @@ def _run(query_builder, checkpoint: str):
     return q
 
 
-def ingest_landed_files(spark: SparkSession, landing: LandingFolder, store: TableStore, year: int = 2023) -> DataFrame:
-    """Record each expected file once, with its earliest listing row.
-
-    Expected names are the twelve monthly trip files of ``year`` and the
-    zone file, matched exactly. The listing is read anew each time and merged
-    into the record by earliest landing, so a listing rewritten in place is
-    picked up, a rerun changes nothing, and a name once recorded stays.
-    The record has at most one row per expected name.
+LANDED = "file_name string, landing_id long, landed_at timestamp_ntz"
+
+
+def _listing_version(spark: SparkSession, path: str) -> str:
+    """Changes when a file of the listing is added or written anew."""
+    files = spark.read.format("binaryFile").load(path).select(F.xxhash64("path", "modificationTime").alias("file"))
+    return str(files.agg(F.sum(F.col("file").cast("decimal(38,0)"))).first()[0])
+
+
+def ingest_landed_files(
+    spark: SparkSession, landing: LandingFolder, store: TableStore, year: int = 2023, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Record each expected file once, with its earliest listing row, from a stream of the listing.
+
+    Expected names are the twelve monthly trip files of ``year`` and the zone file, matched exactly.
+    Each micro-batch writes the first listing row of its names to a folder of its own, named by the batch, and
+    touches no other: a batch that is replayed after a stop writes the same folder again, and names
+    recorded earlier stay even if the listing has lost them. A file stream reads every path once, so a
+    listing that was written anew under the same path starts a new stream, which adds to the same record.
     """
-    columns = ["file_name", "landing_id", "landed_at"]
-    listed = landing.listing(spark).where(F.col("file_name").isin(*expected_files(year))).select(*columns)
-    if store.exists("landing", "landed_files"):
-        listed = listed.unionByName(store.read("landing", "landed_files").select(*columns))
-    first = listed.groupBy("file_name").agg(F.min(F.struct("landed_at", "landing_id")).alias("first"))
-    # At most 13 rows: held here because they replace the table they were partly read from.
-    record = first.select("file_name", "first.landing_id", "first.landed_at")
-    return store.replace_table(spark.createDataFrame(record.collect(), record.schema), "landing", "landed_files")
+    listing = landing.stream_listing(spark, LANDED, max_files_per_trigger).where(F.col("file_name").isin(*expected_files(year)))
+    version, record = _listing_version(spark, landing.listing_file), store.path("landing", f"{STATE_VERSION}/seen_files")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _first_landings(batch).coalesce(1).write.mode("overwrite").parquet(f"{record}/listing={version}/batch={batch_id}")
+
+    _run(listing.writeStream.foreachBatch(write), _checkpoint(store, f"seen_files/{version}"))
+    return _first_landings(spark.read.schema(LANDED).parquet(record))
+
+
+def _first_landings(rows: DataFrame) -> DataFrame:
+    """The earliest row of each file name; on a tie, the one with the smallest landing id."""
+    first = rows.groupBy("file_name").agg(F.min(F.struct("landed_at", "landing_id")).alias("first"))
+    return first.select("file_name", "first.landing_id", "first.landed_at")
 
 
 def streaming_hourly_volume(

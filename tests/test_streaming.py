@@ -5,6 +5,7 @@ import os
 import shutil
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 from support import write_single_file
 
@@ -15,6 +16,7 @@ from faregrid.plans.fact import fct_trips
 from faregrid.plans.marts import monthly_summary
 from faregrid.schemas import RAW_TRIP_COLUMNS
 from faregrid.sources.tables import TableStore
+from faregrid.streaming import jobs
 
 LISTING = "landing_id long, file_name string, landed_at timestamp_ntz, size_bytes long"
 
@@ -46,6 +48,29 @@ def test_ingest_listing_once(spark):
     assert len(again) == 3 and ("fhvhv_tripdata_2023-03.parquet", 5, dt.datetime(2024, 2, 1)) in again
 
 
+def test_listing_record_survives_stops_and_lost_rows(spark, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="run-listing-")
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-wh-"))
+    path = os.path.join(folder, "landed_files.parquet")
+    landing = LandingFolder((), (), "", path)
+    # Made-up listings: the second one is written in place of the first and has lost its rows.
+    january, march = [(i, f"fhvhv_tripdata_2023-0{i}.parquet", dt.datetime(2024, 1, i), 1) for i in (1, 3)]
+    write_single_file(spark.createDataFrame([january], LISTING), path)
+    first = _rows(streaming.ingest_landed_files(spark, landing, store))
+    write_single_file(spark.createDataFrame([march, march], LISTING), path)
+
+    def stop(rows):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(jobs, "_first_landings", stop)
+        with pytest.raises(Exception, match="stopped"):
+            streaming.ingest_landed_files(spark, landing, store)
+    both = _rows(streaming.ingest_landed_files(spark, landing, store))
+    assert len(both) == 2 and set(first) < set(both)
+    assert _rows(streaming.ingest_landed_files(spark, landing, store)) == both
+
+
 def _split_landing(spark, src):
     """Copy the trip file and zone file of ``src`` so trips can arrive in two files."""
     folder = tempfile.mkdtemp(prefix="run-trips-")
