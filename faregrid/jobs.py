@@ -20,7 +20,7 @@ from faregrid.operators.enrich import in_city
 from faregrid.operators.staging import rejected_trips as _rejected_rows
 from faregrid.operators.staging import stg_trips, stg_trips_with_times, stg_zones
 from faregrid.operators.zones import unmatched_zone_trips as _unmatched
-from faregrid.plans import analyses, audits, checked, landings, learning, marts, refresh, reporting, republished
+from faregrid.plans import analyses, audits, checked, fares, landings, learning, marts, refresh, reporting, republished, supply
 from faregrid.plans.fact import fct_trips, joined_trips
 from faregrid.plans.quality_suite import run_declared_checks
 from faregrid.sources.landing import pending_months as _pending
@@ -407,6 +407,27 @@ def fare_component_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
     return analyses.fare_component_breakdown(_fact_with(spark, source_dir, "sales_tax", "airport_fee"))
 
 
+def hourly_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """December's expected hourly trips per pickup borough, learned from the months before."""
+    return supply.hourly_demand_forecast(fact(spark, source_dir))
+
+
+def trips_under_way(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many trips are under way at once, per pickup borough and minute."""
+    return supply.trips_under_way(fact(spark, source_dir))
+
+
+def distance_adjusted_fares(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each borough's mean fare against what trips of the same length cost citywide."""
+    return fares.distance_adjusted_fares(fact(spark, source_dir))
+
+
+def fare_percentiles_any_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fare percentiles of every calendar month and year, from stored daily summaries."""
+    daily = fares.write_daily_fares(fact(spark, source_dir), _store(spark, source_dir, "fare_percentiles_any_period"))
+    return fares.fare_percentiles(daily, fares.calendar_periods(daily))
+
+
 def shared_match_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """How often shared-ride requests are matched, per month and company."""
     return analyses.shared_match_rate(_fact_with(spark, source_dir, "shared_match_flag"))
