@@ -183,8 +183,24 @@ def test_toxic_words_are_learned(spark):
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(300)] + [(301, None)], "doc_id long, toxic int")
     scores = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels)).collect()}
     assert all((scores[i] >= 0.5) == (i % 4 == 0) for i in range(400)) and 0 <= scores[400] < 0.5
-    nothing = toxicity.fit_toxicity(docs, labels.limit(0))
-    assert all(math.isclose(r.score, 0.5) for r in toxicity.score_toxicity(docs, nothing).collect())
+    # With labels of one class, or none, nothing can be learned, and no text is taken for toxic.
+    for few in (labels.limit(0), labels.where("toxic = 0"), labels.where("toxic = 1")):
+        nothing = toxicity.fit_toxicity(docs, few)
+        assert all(r.score < 0.5 for r in toxicity.score_toxicity(docs, nothing).collect())
+        assert toxicity.drop_toxic(docs, nothing).count() == docs.count()
+    assert toxicity.score_toxicity(docs.limit(0), toxicity.fit_toxicity(docs.limit(0), labels)).collect() == []
+
+
+def test_an_insult_late_in_an_unbroken_run_is_seen(spark):
+    # Made-up sentences without spaces; the last two characters of every second one stand for an insult.
+    rng = random.Random(8)
+    sentence = lambda: "".join(chr(rng.randint(0x4E00, 0x4E40)) for _ in range(30))
+    texts = [sentence() + ("\u9f98\u9f99" if i % 2 else "") for i in range(300)]
+    docs = _docs(spark, texts)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, toxic int")
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels)).collect()}
+    assert all((scores[i] >= 0.5) == (i % 2 == 1) for i in range(200, 300))
+    assert toxicity.words_of("Ein Volltrottel, \u4e00\u4e01\u4e02 x") == ["ein", "volltrottel", "\u4e00\u4e01", "\u4e01\u4e02", "x"]
 
 
 def test_rare_toxic_words_are_learned_from_all_labels(spark):
