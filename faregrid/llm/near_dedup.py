@@ -3,9 +3,10 @@
 A signature needs only two permutations of the 32-bit numbers: the first scatters a
 document's shingles, the second, shifted by one more place for each coordinate, ranks
 them. Documents that agree on a whole band of coordinates share a bucket. Buckets are
-not expanded into all their pairs at first: in each round, every document is paired with a
-few members of its buckets, and a bucket is left once its documents form one group. When
-that finds nothing more, all pairs of different groups in the buckets that remain are compared.
+not expanded into all their pairs at first: in each round, every document meets one member
+of its buckets. That is the member with the most company, such as the page that many others were
+copied from, so even a large group is found with one comparison per document. Then all pairs of
+different groups in the buckets that still mix groups are compared.
 
 Full shingle sets are large. A short bitmap of each set first rules out pairs that cannot
 be similar enough; only the texts of the others are read again and compared in full.
@@ -28,8 +29,8 @@ from faregrid.sources.tables import ensure_checkpoint_dir
 
 #: 30 bands of 4 coordinates miss a pair of similarity 0.75 once in about 90,000 times.
 BANDS, ROWS = 30, 4
-#: Members of a bucket that the others are paired with in the first round; later rounds have few buckets left and take more.
-PIVOTS, LATER_PIVOTS = 3, 12
+#: Rounds in which every document meets one other, before all pairs that are left are compared.
+ROUNDS = 2
 #: Length of the bitmap that stands for a shingle set.
 PARITY_BITS = 1024
 #: Members of a crowded bucket that are compared with equally many others in one place, and pairs compared at once.
@@ -240,7 +241,7 @@ def _merges(found: DataFrame) -> DataFrame:
 
 def near_duplicate_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75,
-    bands: int = BANDS, rows: int = ROWS, max_rounds: int = 40,
+    bands: int = BANDS, rows: int = ROWS, rounds: int = ROUNDS,
 ) -> DataFrame:
     """Group documents that are linked by near duplicates.
 
@@ -266,52 +267,40 @@ def near_duplicate_groups(
         .select("node", F.col("node").alias("component"), "n_shingles", "parity", "buckets").checkpoint()
     )
     placed = groups.select("node", "component", F.explode("buckets").alias("bucket"))
-    shared = placed.groupBy("bucket").count().where("count > 1").select("bucket")
+    shared = placed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     placed = placed.join(shared, "bucket").checkpoint()
+    # What many others were copied from shares more buckets than they do with each other.
+    crowd = placed.groupBy("node").agg(F.sum("size").alias("crowd"))
+    placed = placed.drop("size").join(crowd, "node").checkpoint()
     groups = groups.drop("buckets")
 
-    tested = None
     regrouped = F.coalesce("into", "component").alias("component")
-    for turn in range(max_rounds):
-        count = LATER_PIVOTS if turn else PIVOTS
-        chosen = {
-            f"{what}_{i}": F.min_by(what, F.xxhash64("node", F.lit(turn), F.lit(i))) for what in ("node", "component") for i in range(count)
-        }
+    for turn in range(rounds):
+        order = F.xxhash64("node", F.lit(turn)) if turn % 2 else -F.col("crowd")
         mixed = (
             placed.groupBy("bucket")
-            .agg(
-                F.min("component").alias("low"), F.max("component").alias("high"),
-                *[pivot.alias(name) for name, pivot in chosen.items()],
-            )
-            .where("low < high")
-            .drop("low", "high")
+            .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min(F.struct(order, "node", "component")).alias("pivot"))
+            .where("low < high").drop("low", "high")
         )
         placed = placed.join(mixed, "bucket").checkpoint()
-        pivots = F.array(*[F.struct(F.col(f"node_{i}").alias("pivot"), F.col(f"component_{i}").alias("group")) for i in range(count)])
         # Members of one group need no comparison, however large the group.
-        met = placed.select("node", F.inline(F.filter(pivots, lambda p: p["group"] != F.col("component"))))
-        pairs = met.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
+        met = placed.where("pivot.component <> component").groupBy("node", F.col("pivot.node").alias("pivot")).count()
+        closest = met.groupBy("node").agg(F.max_by("pivot", F.struct("count", "pivot")).alias("pivot"))
+        placed = placed.drop("pivot")
+        pairs = closest.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
         for side in "ab":
             pairs = pairs.join(groups.toDF(side, f"{side}_component", f"{side}_n_shingles", f"{side}_parity"), side)
         pairs = pairs.where(_may_be_similar(percent)).select(
             "a", "b", F.least("a_component", "b_component").alias("low"), F.greatest("a_component", "b_component").alias("high"),
         )
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = pairs.checkpoint()
-        found = _verified(pairs, texts, percent).checkpoint()
-        pairs = pairs.select("a", "b")
-        tested = pairs if tested is None else tested.unionByName(pairs)
+        found = _verified(pairs.checkpoint(), texts, percent).checkpoint()
         if found.isEmpty():
             break
         merged = _merges(found)
         groups = groups.join(merged, "component", "left").select("node", regrouped, "n_shingles", "parity").checkpoint()
-        placed = placed.join(merged, "component", "left").select("node", regrouped, "bucket")
+        placed = placed.join(merged, "component", "left").select("node", regrouped, "bucket", "crowd")
 
-    pairs = _remaining_pairs(placed, groups, percent)
-    if tested is not None:
-        pairs = pairs.join(tested, ["a", "b"], "left_anti")
-    found = _verified(pairs.checkpoint(), texts, percent).checkpoint()
+    found = _verified(_remaining_pairs(placed, groups, percent).checkpoint(), texts, percent).checkpoint()
     groups = groups.join(_merges(found), "component", "left").select("node", regrouped)
 
     component = F.coalesce("component", "node", "doc_id")
