@@ -175,8 +175,6 @@ def mixing_plan(
 def mix_documents(docs: DataFrame, weights: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """The mixed corpus: each row of ``docs``, all columns, as often as ``mixing_plan`` takes its document."""
     plan = mixing_plan(docs, weights, id_col, **options).where("copies > 0")
-    plan = plan.groupBy(F.col("doc_id").alias("_mixed")).agg(F.max("copies").alias("_copies"))
-    repeated = docs.join(plan, docs[id_col].eqNullSafe(plan["_mixed"])).withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1), plan["_copies"].cast("int")))
-    )
-    return repeated.select(*[docs[c] for c in docs.columns])
+    plan = plan.groupBy(F.col("doc_id").alias("mixed")).agg(F.max("copies").cast("int").alias("copies"))
+    copies = plan.select("mixed", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return docs.join(copies, docs[id_col].eqNullSafe(copies["mixed"])).select(*[docs[c] for c in docs.columns])

@@ -310,7 +310,7 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The rows of ``docs``, all columns, with one document of each near-duplicate group."""
+    """The rows of ``docs``, all columns, with one document of each near-duplicate group; rows without an id stay."""
     groups = near_duplicate_groups(docs, id_col, **options)
     dropped = groups.where("NOT kept").select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, docs[id_col].eqNullSafe(dropped["_dropped"]), "left_anti")
+    return docs.join(dropped, docs[id_col] == dropped["_dropped"], "left_anti")

@@ -125,6 +125,21 @@ def test_mix_reaches_targets(spark):
     assert all(abs(got - target) <= 60 and target <= 3 * size + 1e-6 for (target, size), (got,) in taken.items())
 
 
+def test_mixed_rows_keep_all_columns(spark):
+    # The extra columns clash with names that mixing uses itself.
+    docs = spark.createDataFrame([(i, "a b c", "ab"[i % 2], "x", i, 7) for i in range(40)], "doc_id long, text string, source string, `_copy` string, copies long, mixed int")
+    mixed = mixing.mix_documents(docs, mixing.cyclic_weights(docs, [3, 1]))
+    assert mixed.columns == docs.columns
+    taken = {r["doc_id"]: r["taken"] // 3 for r in mixing.mixing_plan(docs, mixing.cyclic_weights(docs, [3, 1])).collect()}
+    assert {r["doc_id"]: r["count"] for r in mixed.groupBy("doc_id").count().collect()} == {i: n for i, n in taken.items() if n}
+
+
+def test_near_copies_without_an_id_stay(spark):
+    text = _prose(77, 60)
+    docs = spark.createDataFrame([(1, text), (2, text + " x"), (None, text), (None, "another text of a few words")], "doc_id long, text string")
+    assert sorted(r.doc_id or 0 for r in near_dedup.drop_near_duplicates(docs).collect()) == [0, 0, 1]
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(7, 7), (None, 3)]
     got = {r.node: r.component for r in components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
