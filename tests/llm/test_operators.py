@@ -7,12 +7,14 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from faregrid.llm import (
     bpe, components, exact_dedup, language_id, license_scan, line_quality, mixing, near_dedup, suffix_dedup, toxicity, url_blocking,
 )
 from faregrid.llm.queries import tokenizer_definition
+from faregrid.llm.shingles import text_bytes
 
 #: ``TEXT`` and ``kept`` clash with names that the operators use themselves.
 SCHEMA = "doc_id long, text string, source string, kept string, component string, `_id` int"
@@ -109,6 +111,52 @@ def test_repeated_passages(spark, texts):
         assert got[i].n_spans == len(re.findall(b"\1+", bytes(covered)))
 
 
+def _earliest(pieces, holders):
+    first = {}
+    for piece, holder in zip(pieces, holders):
+        for j in range(len(piece) - 49):
+            first[piece[j : j + 50]] = min(first.get(piece[j : j + 50], holder), holder)
+    return [first[piece[j : j + 50]] for piece in pieces for j in range(len(piece) - 49)]
+
+
+@pytest.mark.parametrize("rows", [5, 97, 1 << 20])
+def test_sorted_collection_in_parts_of_the_file(rows):
+    rng = random.Random(rows)
+    base = bytes(rng.choice(b"ab\0\xff") for _ in range(120))
+    pieces = [base[j : j + rng.randint(50, 84)] for j in (rng.randint(0, 60) for _ in range(40))]
+    pieces = [p if len(p) >= 50 else base[:50] for p in pieces] + [b"a" * 84, b"a" * 50, b"\0" * 60]
+    holders = np.array([rng.randint(0, 99) for _ in pieces])
+    assert suffix_dedup.earliest_holders(pieces, holders, rows).tolist() == _earliest(pieces, holders)
+
+
+def test_one_phrase_in_very_many_surroundings(spark, monkeypatch):
+    phrase = "a phrase that all documents hold"
+    texts = [_prose(i, 12) + phrase + _prose(i + 1000, 12) for i in range(300)] + [_prose(7, 12) + phrase + _prose(1007, 12)]
+    plain = suffix_dedup.remove_repeated_passages(_docs(spark, texts)).where("n_removed > 0").collect()
+    monkeypatch.setattr(suffix_dedup, "CROWD", 20)
+    spread = suffix_dedup.remove_repeated_passages(_docs(spark, texts)).where("n_removed > 0").collect()
+    assert plain == spread and [(r.doc_id, r.kept) for r in plain] == [(300, b"")]
+
+
+def test_crowded_anchor_is_spread_over_keys():
+    texts = [_prose(i, 12) + "a phrase that all documents hold" + _prose(i + 1000, 12) for i in range(300)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(300)), "text": texts})
+    anchors = suffix_dedup.anchored_runs(*text_bytes(batch.column("text")))[3]
+    keys, sizes = np.unique(anchors, return_counts=True)
+    common = keys[sizes >= 100]
+    assert len(common)
+    batch = batch.append_column("anchors", pa.array([[suffix_dedup._packed(common).tobytes()]] * 300, pa.list_(pa.binary())))
+    most = [
+        np.unique(pa.Table.from_batches(suffix_dedup._pieces(crowded)(iter([batch])))["key"], return_counts=True)[1].max()
+        for crowded in (np.zeros(0, np.int64), common)
+    ]
+    assert most[0] >= 100 and most[1] <= 2
+
+
+def test_repeated_passages_of_an_empty_table(spark):
+    assert suffix_dedup.remove_repeated_passages(_docs(spark, ["x"]).where("false")).count() == 0
+
+
 def test_mix_reaches_targets(spark):
     rng = random.Random(3)
     texts = [None if i % 50 == 0 else "w " * rng.randint(0, 60) for i in range(600)]
