@@ -1,7 +1,8 @@
 """Quality rules applied line by line before the document is judged.
 
 Each line is checked for layout noise, navigation, shouting, repetition and
-boilerplate. Failing lines are removed; a document that loses too large a share
+boilerplate. Short lines that follow each other are judged together, so headings
+and verse stay while menus go. Failing lines are removed; a document that loses too large a share
 of its words is rejected.
 """
 
@@ -9,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pandas as pd
@@ -38,6 +40,8 @@ class LineRules:
     min_distinct_words: float = 0.25
     boilerplate_words: int = 12
     short_line: int = 8
+    menu_lines: int = 5
+    menu_words: int = 3
     max_lost_words: float = 0.3
 
 
@@ -49,10 +53,11 @@ def failed_rule(line: str, words: list[bytes], rules: LineRules) -> str | None:
     n = len(words)
     if n <= rules.boilerplate_words and BOILERPLATE.search(line):
         return "boilerplate"
+    separators = words.count(b"|")
+    if separators > rules.max_separator_words * n and (separators > 1 or n >= rules.short_line):
+        return "navigation"
     if n < rules.short_line:
         return None
-    if words.count(b"|") > rules.max_separator_words * n:
-        return "navigation"
     if sum(map(line.count, SYMBOLS)) > rules.max_symbol_words * n:
         return "symbols"
     if line.count("!") > rules.max_exclaimed_words * n:
@@ -66,6 +71,36 @@ def failed_rule(line: str, words: list[bytes], rules: LineRules) -> str | None:
     return None
 
 
+def _is_menu(lines: list[tuple[str, list[bytes]]], rules: LineRules) -> bool:
+    """Whether successive lines look like one link each: few words and no punctuation at the end."""
+    return len(lines) >= rules.menu_lines and all(len(words) <= rules.menu_words and words[-1][-1:] not in b".,;:!?" for _, words in lines)
+
+
+def judged_lines(text: str, rules: LineRules) -> Iterator[tuple[str, int, bool]]:
+    """(line, words, whether it fails) for each line in order.
+
+    Short lines without a blank or longer line between them also fail if, read as one line, they break a rule.
+    """
+    run: list[tuple[str, list[bytes]]] = []
+
+    def close() -> Iterator[tuple[str, int, bool]]:
+        together = len(run) > 1 and (
+            _is_menu(run, rules) or failed_rule(" ".join(line for line, _ in run), [w for _, words in run for w in words], rules) not in (None, "boilerplate")
+        )
+        for line, words in run:
+            yield line, len(words), together or failed_rule(line, words, rules) is not None
+        run.clear()
+
+    for line in text.split("\n"):
+        words = line.encode("utf-8", "surrogatepass").split()
+        if 0 < len(words) < rules.short_line:
+            run.append((line, words))
+            continue
+        yield from close()
+        yield line, len(words), bool(words) and failed_rule(line, words, rules) is not None
+    yield from close()
+
+
 def repeated_words(words: list[bytes]) -> int:
     """Words that lie in a three-word window found at least twice in the text."""
     windows = list(zip(words, words[1:], words[2:]))
@@ -88,15 +123,14 @@ def measure(text: str | None, rules: LineRules) -> tuple:
     repeats = repeated_words(words)
     seen: set[str] = set()
     duplicates = lost = 0
-    for line in text.split("\n"):
-        own = line.encode("utf-8", "surrogatepass").split()
-        if not own:
+    for line, size, fails in judged_lines(text, rules):
+        if not size:
             continue
         again = line in seen
         seen.add(line)
         duplicates += again
-        if again or failed_rule(line, own, rules):
-            lost += len(own)
+        if again or fails:
+            lost += size
     base_failed = n < rules.min_words or 100 * repeats > rules.max_repeated_percent * n
     return (
         n, len(text) - sum(map(text.count, SPACES)), sum(map(text.count, SYMBOLS)), duplicates, repeats, lost,
@@ -124,10 +158,9 @@ def judge_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 def clean_lines(text: str | None, rules: LineRules = LineRules()) -> str:
     """The text without the lines that ``judge_lines`` removes; blank lines stay."""
     kept, seen = [], set()
-    for line in (text or "").split("\n"):
-        words = line.encode("utf-8", "surrogatepass").split()
-        if not words or (line not in seen and not failed_rule(line, words, rules)):
+    for line, size, fails in judged_lines(text or "", rules):
+        if not size or (line not in seen and not fails):
             kept.append(line)
-        if words:
+        if size:
             seen.add(line)
     return "\n".join(kept)

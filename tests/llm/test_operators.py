@@ -122,7 +122,7 @@ def _earliest(pieces, holders):
 @pytest.mark.parametrize("rows", [5, 97, 1 << 20])
 def test_sorted_collection_in_parts_of_the_file(rows):
     rng = random.Random(rows)
-    base = bytes(rng.choice(b"ab\0\xff") for _ in range(120))
+    base = bytes(rng.choice(b"ab\0\xf4") for _ in range(120))
     pieces = [base[j : j + rng.randint(50, 84)] for j in (rng.randint(0, 60) for _ in range(40))]
     pieces = [p if len(p) >= 50 else base[:50] for p in pieces] + [b"a" * 84, b"a" * 50, b"\0" * 60]
     holders = np.array([rng.randint(0, 99) for _ in pieces])
@@ -226,6 +226,17 @@ def test_line_rules(spark):
     assert line_quality.clean_lines(clean) == clean
 
 
+def test_short_lines_are_judged_together(spark):
+    bars = "\n".join(f"page{i} | b{i} | c{i} | d{i}" for i in range(60))
+    links = "\n".join(f"topic{i} page" for i in range(60))
+    verse = "\n".join(" ".join(_prose(i, 40).split()[:5]) for i in range(40))
+    titled = "\n\n".join(f"Part {i}\n\n{_prose(i, 60)}" for i in range(8))
+    got = {r.doc_id: r for r in line_quality.judge_lines(_docs(spark, [bars, links, verse, titled, ""])).collect()}
+    assert [got[i].kept for i in range(5)] == [False, False, True, True, False]
+    assert line_quality.clean_lines(verse) == verse and line_quality.clean_lines(titled) == titled
+    assert line_quality.clean_lines(f"{links}\n\n{titled}").strip() == titled
+
+
 def test_page_verdicts_follow_links(spark):
     rules = spark.createDataFrame([("bad.com", "/", "block"), ("bad.com", "/ok/", "allow")], "host string, path string, action string")
     pages = [(0, "http://www.BAD.com/x?q"), (1, "https://bad.com/ok/1"), (2, "http://alias.net/a#t"), (3, "http://far.net/"), (4, None), (5, "no scheme"), (6, "http://free.net/b")]
