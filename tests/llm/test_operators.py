@@ -153,6 +153,36 @@ def test_crowded_anchor_is_spread_over_keys():
     assert most[0] >= 100 and most[1] <= 2
 
 
+def test_shared_anchors_return_by_part_of_the_documents():
+    texts = pa.RecordBatch.from_pydict({"doc_id": list(range(900)), "text": [_prose(i % 450, 20) for i in range(900)]})
+    # Two tasks hold a copy of each text.
+    entries = [entry for half in (texts[:450], texts[450:]) for entry in suffix_dedup._entries(1)(iter([half]))]
+    shared = suffix_dedup._shared_anchors(7)(pa.Table.from_batches(entries))
+    assert len(shared) == 7 and set(shared["part"].to_pylist()) == set(range(7))
+    anchors = suffix_dedup.anchored_runs(*text_bytes(texts.column("text")))[3]
+    assert set(suffix_dedup._unpacked(b"".join(shared["anchors"].to_pylist())).tolist()) == set(anchors.tolist())
+
+
+def test_only_stretches_that_may_repeat_are_sorted(monkeypatch):
+    phrase = "a phrase that all documents hold"
+    texts = [_prose(i, 12) + phrase + _prose(i + 1000, 12) for i in range(100)]
+    texts.append(texts[7][10:])
+    anchors = np.unique(suffix_dedup.anchored_runs(*text_bytes(pa.array(texts)))[3])
+    rows = {
+        "part": [0] * 102, "doc_id": [None, *range(101)], "text": [None, *texts],
+        "anchors": pa.array([suffix_dedup._packed(anchors).tobytes(), *[None] * 101], pa.binary()),
+    }
+    batch, sort, sorted_pieces = pa.RecordBatch.from_pydict(rows), suffix_dedup.earliest_holders, []
+    monkeypatch.setattr(suffix_dedup, "earliest_holders", lambda pieces, holders: sorted_pieces.extend(pieces) or sort(pieces, holders))
+    # Batches can end anywhere within a part.
+    packed = suffix_dedup._sent(1, np.zeros(0, np.int64))(iter([batch[:1], batch[1:40], batch[40:]]))
+    found = suffix_dedup._repeated(pa.Table.from_batches(packed))
+    assert set(found["doc_id"].to_pylist()) == {100}
+    ranges = [(r >> 32, r & 0xFFFFFFFF) for r in found["range"].to_pylist()]
+    assert set().union(*(range(*r) for r in ranges)) == set(range(len(texts[100])))
+    assert 0 < len(sorted_pieces) < 10
+
+
 def test_repeated_passages_of_an_empty_table(spark):
     assert suffix_dedup.remove_repeated_passages(_docs(spark, ["x"]).where("false")).count() == 0
 
