@@ -121,12 +121,12 @@ def _discounted(count: str, part: Column | float, total: Column | float, fallbac
     return F.greatest(F.col(count) - DISCOUNT, F.lit(0.0)) / (part * total) + fallback
 
 
-def _kneser_ney(texts: DataFrame, min_texts: int, doubt: float, min_ratio: float, max_entries: int) -> ToxicityModel:
+def _kneser_ney(texts: DataFrame, min_texts: int, doubt: float, min_ratio: float) -> ToxicityModel:
     """Log ratios of the two models from texts with toxic (1), ordinary (0) or other (2) in column toxic.
 
     Words and pairs in fewer than ``min_texts`` contexts, differences between the classes within ``doubt`` standard deviations
     and log ratios below ``min_ratio`` come from topics, names and copies that one class happens to have more of;
-    the shared counts stand for them, so they count as 0. Of what is left, the ``max_entries`` clearest are kept.
+    the shared counts stand for them, so they count as 0. All that is left makes up the model.
     """
     counts = [F.sum(c).cast("long").alias(c) for c in ("toxic", "ordinary", "other")]
     schema = "ordinary long, toxic long, other long"
@@ -140,8 +140,7 @@ def _kneser_ney(texts: DataFrame, min_texts: int, doubt: float, min_ratio: float
     seen = total["toxic"] + total["ordinary"]
     share = total["toxic"] / seen
 
-    off = F.abs(F.col("toxic") - labelled * share) / F.sqrt(labelled)
-    telling = words.where((labelled >= min_texts) & _beyond_chance(F.lit(share), doubt)).orderBy(off.desc(), "word").limit(max_entries)
+    telling = words.where((labelled >= min_texts) & _beyond_chance(F.lit(share), doubt))
     followed = texts.sparkSession.sparkContext.broadcast(frozenset(row["word"] for row in telling.select("word").collect()))
 
     def pairs_of(words: list[str]) -> set[tuple[str, str]]:
@@ -168,7 +167,7 @@ def _kneser_ney(texts: DataFrame, min_texts: int, doubt: float, min_ratio: float
     extra = (
         pairs.where((labelled >= min_texts) & _beyond_chance(F.lit(share), doubt)).join(ratios, "word").join(before, "before")
         .select("before", "word", (F.log(p_toxic / p_ordinary) - F.col("ratio")).alias("extra"))
-        .where(F.abs("extra") >= min_ratio).orderBy(F.abs("extra").desc(), "before", "word").limit(max_entries)
+        .where(F.abs("extra") >= min_ratio)
     )
     return ToxicityModel(
         {row["word"]: row["ratio"] for row in ratios.select("word", "ratio").collect()},
@@ -196,13 +195,13 @@ def _fit_curve(x: np.ndarray, toxic: np.ndarray, ordinary_weight: float) -> tupl
 
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-    per_class: int = 5000, min_texts: int = 5, doubt: float = 3.0, min_ratio: float = 1.0, ordinary_weight: float = 4.0, max_entries: int = 50_000,
+    per_class: int = 5000, min_texts: int = 5, doubt: float = 3.0, min_ratio: float = 1.0, ordinary_weight: float = 4.0,
 ) -> ToxicityModel:
     """Learn from the texts of ``docs`` that ``labels`` (id, toxic 0 or 1) marks.
 
     Rows with another label count as unlabelled, and an id with both labels as toxic. Every fifth labelled document is
     kept for the score's curve, which is fitted on at most ``per_class`` of each class. ``ordinary_weight`` says how much
-    worse it is to reject an ordinary document than to pass a toxic one. The model has at most ``max_entries`` words and as many pairs.
+    worse it is to reject an ordinary document than to pass a toxic one. The model holds every word and pair that tells the classes apart.
     Without labelled texts of both classes nothing can be learned, and every text scores below 0.5.
     """
     ensure_checkpoint_dir(docs.sparkSession)
@@ -212,7 +211,7 @@ def fit_toxicity(
     )
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     known = texts.join(broadcast_if_small(labelled.where("NOT tune")), F.col("doc_id") == F.col("_id"), "left")
-    model = _kneser_ney(known.select("text", F.coalesce("toxic", F.lit(2)).alias("toxic")), min_texts, doubt, min_ratio, max_entries)
+    model = _kneser_ney(known.select("text", F.coalesce("toxic", F.lit(2)).alias("toxic")), min_texts, doubt, min_ratio)
     if not model.words:
         return model
     sample = texts.join(F.broadcast(_tuning_sample(labelled, per_class)), F.col("doc_id") == F.col("_id"))

@@ -307,6 +307,17 @@ def test_an_insult_late_in_an_unbroken_run_is_seen(spark):
     assert toxicity.words_of("Ein Volltrottel, \u4e00\u4e01\u4e02 x") == ["ein", "volltrottel", "\u4e00\u4e01", "\u4e01\u4e02", "x"]
 
 
+def test_model_holds_all_telling_words(spark):
+    # Invented words, 30,000 of them only in documents marked toxic and 30,000 only in others.
+    letters = "abcdefghijklmnopqrstuvwxyzäöüßéè"
+    words = ["".join(letters[i >> shift & 31] for shift in (0, 5, 10, 15)) for i in range(60_000)]
+    rng = random.Random(1)
+    docs = _docs(spark, [" ".join(rng.sample(words[i % 2 :: 2], 30_000)) for i in range(40)]).repartition(4)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity(docs, labels)
+    assert model.words.keys() == set(words)
+
+
 def test_rare_toxic_words_are_learned_from_all_labels(spark):
     # Made-up texts; "vileword" and "nastyword" stand for insults, the second one a rare one.
     insult = lambda i: "" if i % 2 else " nastyword " if i % 20 == 0 else " vileword "
