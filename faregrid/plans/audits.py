@@ -1,9 +1,9 @@
 """Audits of the raw feed: NULLs, repeats, stray codes and times, and row reconciliation.
 
 Each audit is one aggregation over the raw (or staged) table; repeated rows
-count every time. Grouping on all 24 columns (duplicate rows) uses Spark's
-partial aggregation, so a group of copies holding a large share of the
-table is combined on the map side before the shuffle.
+count every time. Repeated rows are found by a hash first and then grouped
+on all 24 columns with Spark's partial aggregation, so a group of copies
+holding a large share of the table is combined on the map side before the shuffle.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from faregrid.operators.broadcast import broadcast_if_small
 from faregrid.operators.staging import valid_trip
 from faregrid.schemas import COMPANY_BY_LICENCE, EXCLUDED_BOROUGHS, RAW_TRIP_COLUMNS, UNKNOWN_BOROUGH
+from faregrid.sources.tables import ensure_checkpoint_dir
 
 
 def raw_null_counts(raw: DataFrame) -> DataFrame:
@@ -34,9 +35,17 @@ def raw_null_counts(raw: DataFrame) -> DataFrame:
 
 
 def duplicate_trip_rows(raw: DataFrame) -> DataFrame:
-    """Groups of raw rows identical in all 24 columns (NULL equals NULL) with more than one member."""
+    """Groups of raw rows identical in all 24 columns (NULL equals NULL) with more than one member.
+
+    Rows are first counted by a hash, so that a task holds eight bytes for a row that occurs once.
+    Only rows whose hash occurs again are then compared in full.
+    """
+    ensure_checkpoint_dir(raw.sparkSession)
+    hashed = raw.withColumn("_hash", F.xxhash64(*RAW_TRIP_COLUMNS))
+    again = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_hash").checkpoint()
     return (
-        raw.groupBy(*RAW_TRIP_COLUMNS)
+        hashed.join(broadcast_if_small(again, max_rows=2_000_000), "_hash", "left_semi")
+        .groupBy(*RAW_TRIP_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )
