@@ -25,25 +25,38 @@ HOLDOUT_MODULUS = 10
 # expensive and how late. Fewer, informative inputs keep the model from fitting noise on small data.
 TIP_NUMERIC = ["avg_speed_mph", "total_fare", "pickup_hour", "late_evening"]
 TIP_CATEGORICAL = ["pickup_borough", "dropoff_borough"]
+# Columns of the fact that the tip model reads.
+TIP_COLUMNS = ["tips", *(c for c in TIP_NUMERIC if c != "late_evening"), *TIP_CATEGORICAL]
 # Regularization strengths tried on a validation split of the training rows.
 TIP_REG_GRID = [0.003, 0.01, 0.03, 0.1, 0.3]
 
 # Inputs the fare model may use (no fare parts, tips or driver pay).
 FARE_NUMERIC = ["trip_miles", "trip_duration_minutes", "pickup_hour", "day_of_week"]
 FARE_CATEGORICAL = ["company", "pickup_borough", "dropoff_borough", "day_type"]
+FARE_COLUMNS = ["total_fare", *FARE_NUMERIC, *FARE_CATEGORICAL]
 
 
 def is_holdout() -> F.Column:
     return (F.col("trip_id") % HOLDOUT_MODULUS) == 0
 
 
-def _features(numeric: list[str], categorical: list[str]) -> list:
+def _indexed_features(numeric: list[str], categorical: list[str]) -> list:
+    """One feature per column. Trees split categories by themselves, so they need no column for each category."""
     imputed = [f"{c}_filled" for c in numeric]
     indexed = [f"{c}_idx" for c in categorical]
-    encoded = [f"{c}_vec" for c in categorical]
     return [
         Imputer(inputCols=numeric, outputCols=imputed, strategy="median"),
         StringIndexer(inputCols=categorical, outputCols=indexed, handleInvalid="keep"),
+        VectorAssembler(inputCols=imputed + indexed, outputCol="features"),
+    ]
+
+
+def _features(numeric: list[str], categorical: list[str]) -> list:
+    imputed = [f"{c}_filled" for c in numeric]
+    indexed = [f"{c}_idx" for c in categorical]
+    encoded = [f"{c}_vec" for c in categorical]
+    return [
+        *_indexed_features(numeric, categorical)[:-1],
         OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
         VectorAssembler(inputCols=imputed + encoded, outputCol="features"),
     ]
@@ -86,10 +99,14 @@ def score_tip_model(model: PipelineModel, fct: DataFrame) -> DataFrame:
 def train_fare_model(fct: DataFrame) -> PipelineModel:
     """Gradient-boosted trees estimating total fare from route, distance, duration and time."""
     rows = _prepare(fct.where(F.col("total_fare").isNotNull()), FARE_NUMERIC).withColumn("label", F.col("total_fare"))
-    model = Pipeline(stages=_features(FARE_NUMERIC, FARE_CATEGORICAL) + [
-        GBTRegressor(featuresCol="features", labelCol="label", maxIter=40, maxDepth=5, lossType="absolute", seed=7)
-    ])
-    return model.fit(rows.where(~is_holdout()))
+    rows = rows.where(~is_holdout())
+    features = Pipeline(stages=_indexed_features(FARE_NUMERIC, FARE_CATEGORICAL)).fit(rows)
+    # Each category, and the place for unknown ones, needs a bin of its own.
+    categories = max(len(labels) for labels in features.stages[1].labelsArray) + 1
+    trees = GBTRegressor(
+        featuresCol="features", labelCol="label", maxIter=40, maxDepth=5, maxBins=max(32, categories), lossType="absolute", seed=7
+    )
+    return PipelineModel([*features.stages, trees.fit(features.transform(rows).select("features", "label"))])
 
 
 def score_fare_model(model: PipelineModel, fct: DataFrame) -> DataFrame:

@@ -3,9 +3,11 @@
 import math
 import os
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from faregrid import jobs
+from faregrid.plans import learning
 from faregrid.sources.tables import warehouse_for
 
 
@@ -36,3 +38,6 @@ def test_fare_model_halves_median_error(spark, sf_mid):
     mae = sum(abs(r.predicted_fare - r.total_fare) for r in rows) / len(rows)
     base = sum(abs(median - r.total_fare) for r in rows) / len(rows)
     assert mae <= base / 2
+    # Every tree looks at one feature per column, however many categories a column has.
+    model = PipelineModel.load(warehouse_for(spark, sf_mid) + "/fare_estimate_model/models/fare_estimate")
+    assert model.stages[-1].numFeatures == len(learning.FARE_COLUMNS) - 1
