@@ -16,15 +16,17 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faregrid.llm.shingles import text_slices
+
 #: No merge has this rank.
 NEVER = np.int64(1 << 40)
-#: Documents tokenized together, and words remembered by a worker process.
-CHUNK, REMEMBERED = 512, 400_000
+#: Words remembered by a worker process before it forgets those that the latest texts did without.
+REMEMBERED = 100_000
 
 
 def byte_alphabet() -> list[str]:
@@ -176,13 +178,14 @@ class WordBpe:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers; none for a null or empty text."""
-        if len(self.known) > REMEMBERED:
-            self.known = {}
         sections = []
         for text in texts:
             parts = self.split_special.split(text) if text and self.split_special and "<" in text else [text or ""]
             sections.append([self.split(part) if i % 2 == 0 else part for i, part in enumerate(parts)])
-        new = {w for parts in sections for part in parts[::2] for w in part if w not in self.known}
+        words = set().union(*(part for parts in sections for part in parts[::2]))
+        if len(self.known) > REMEMBERED:
+            self.known = {w: self.known[w] for w in words if w in self.known}
+        new = words.difference(self.known)
         if new:
             self.learn(list(new))
         known = self.known.__getitem__
@@ -210,15 +213,13 @@ def encode_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", te
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
-    def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load(shared.value)
         for batch in batches:
-            for start in range(0, len(batch), CHUNK):
-                part = batch.iloc[start : start + CHUNK]
-                ids = bpe.encode(part["text"].tolist())
-                yield pd.DataFrame({
-                    "doc_id": part["doc_id"].to_numpy(), "n_tokens": [len(x) // 4 for x in ids], "ids": ids, "decoded": [bpe.decode(x) for x in ids],
-                })
+            for part in text_slices(batch, "text"):
+                ids = bpe.encode(part.column("text").to_pylist())
+                columns = [pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary()), pa.array(map(bpe.decode, ids), pa.string())]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns], ["doc_id", "n_tokens", "ids", "decoded"])
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.mapInPandas(encoded, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_tokens long, ids binary, decoded string")
+    return rows.mapInArrow(encoded, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_tokens long, ids binary, decoded string")

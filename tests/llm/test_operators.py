@@ -5,6 +5,8 @@ import math
 import os
 import random
 import re
+import sys
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +16,7 @@ from faregrid.llm import (
     bpe, components, exact_dedup, language_id, license_scan, line_quality, mixing, near_dedup, suffix_dedup, toxicity, url_blocking,
 )
 from faregrid.llm.queries import tokenizer_definition
-from faregrid.llm.shingles import text_bytes
+from faregrid.llm.shingles import shingle_sets, text_bytes
 
 #: ``TEXT`` and ``kept`` clash with names that the operators use themselves.
 SCHEMA = "doc_id long, text string, source string, kept string, component string, `_id` int"
@@ -237,6 +239,27 @@ def test_tokens_match_the_tokenizers_library(texts):
         assert ours.decode(ids) == theirs.decode(expected, skip_special_tokens=False)
 
 
+def test_remembered_words_stay_small_and_common_ones_are_kept():
+    tokenizer = bpe.WordBpe(tokenizer_definition())
+    for part in range(6):
+        texts = ["common words " + " ".join(f"{chr(97 + part)}{chr(97 + i)}" + "".join(chr(97 + n // 26**k % 26) for k in range(4)) for n in range(2000)) for i in range(25)]
+        again = tokenizer.encode(texts)
+    held = sys.getsizeof(tokenizer.known) + sum(sys.getsizeof(word) + sys.getsizeof(ids) for word, ids in tokenizer.known.items())
+    assert held < 30e6
+    assert again == bpe.WordBpe(tokenizer_definition()).encode(texts)
+    assert "common" in tokenizer.known
+
+
+def test_hashing_a_long_text_leaves_no_memory_behind():
+    data = np.frombuffer(b"some words " * 100_000, np.uint8)
+    tracemalloc.start()
+    try:
+        shingle_sets(data, np.array([0, len(data)]))
+        assert tracemalloc.get_traced_memory()[0] < 1e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_license_phrases_and_notices(spark):
     texts = ["The MIT License. mit-license!", "gnu general public license, apache", None, "x Released under a the MIT license", "general public", "redistribution and use in source, and binary forms with or without any modification are permitted"]
     got = {r.doc_id: r for r in license_scan.scan_licenses(_docs(spark, texts)).collect()}
